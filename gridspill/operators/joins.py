@@ -1,0 +1,26 @@
+"""Join helpers with an explicit size check on broadcast sides."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (zones, regions) are broadcast only while they stay under
+# this many rows; past it the planner's shuffle join takes over.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after checking it holds at most ``max_rows`` rows.
+
+    The check scans at most ``max_rows + 1`` rows of a dimension table. When
+    the table is larger, it is returned unhinted, so the join shuffles.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def zone_regions(zones: DataFrame) -> DataFrame:
+    """zone -> region lookup, size-checked for broadcast."""
+    return small_side(zones.select("zone", "region"))
