@@ -242,3 +242,139 @@ def weather_trailing_backfill(spark: SparkSession, source_dir: str, as_of="2026-
     """Weather backfill entry point: the weather table for the N + 1 UTC days before ``as_of``."""
     first, last = feeds.trailing_days(as_of, n_days)
     return run_weather_backfill(spark, source_dir, first, last, store).table
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables registered as views under their own
+# names. They state what the jobs return and serve as test oracles. Instants
+# are handled as naive UTC timestamps so the session time zone never matters.
+
+CURTAILMENT_HOURLY_CTE = """
+curt AS (
+  SELECT z.region, timezone('UTC', r.interval_start) AS ts,
+    coalesce(sum(CASE WHEN NOT isnan(r.curtailment_mwh) THEN r.curtailment_mwh END), 0.0)
+      AS total_curtailed_mwh,
+    coalesce(sum(CASE WHEN lower(r.curtailment_reason) = 'local' AND NOT isnan(r.curtailment_mwh)
+      THEN r.curtailment_mwh END), 0.0) AS transmission_mwh,
+    coalesce(sum(CASE WHEN lower(r.curtailment_reason) = 'system' AND NOT isnan(r.curtailment_mwh)
+      THEN r.curtailment_mwh END), 0.0) AS oversupply_mwh
+  FROM curtailment_report r JOIN grid_zones z ON r.zone = z.zone
+  WHERE r.interval_start IS NOT NULL
+  GROUP BY z.region, r.interval_start)"""
+
+GENERATION_LOAD_HOURLY_CTE = """
+f AS (SELECT region, date_trunc('hour', timezone('UTC', interval_start)) AS ts,
+        avg(CASE WHEN NOT isnan(solar) THEN solar END) AS solar_mwh,
+        avg(CASE WHEN NOT isnan(wind) THEN wind END) AS wind_mwh
+      FROM fuel_mix WHERE interval_start IS NOT NULL GROUP BY ALL),
+l AS (SELECT region, date_trunc('hour', timezone('UTC', interval_start)) AS ts,
+        avg(CASE WHEN NOT isnan(load_mw) THEN load_mw END) AS demand_mwh
+      FROM system_load WHERE interval_start IS NOT NULL GROUP BY ALL),
+fs AS (SELECT region, min(ts) AS lo, max(ts) AS hi FROM f GROUP BY region),
+ls AS (SELECT region, min(ts) AS lo, max(ts) AS hi FROM l GROUP BY region),
+spine AS (SELECT fs.region, unnest(generate_series(greatest(fs.lo, ls.lo), least(fs.hi, ls.hi),
+            INTERVAL 1 HOUR)) AS ts
+          FROM fs JOIN ls ON fs.region = ls.region WHERE greatest(fs.lo, ls.lo) <= least(fs.hi, ls.hi)),
+gen AS (SELECT s.region, s.ts, f.solar_mwh, f.wind_mwh, l.demand_mwh
+        FROM spine s LEFT JOIN f ON s.region = f.region AND s.ts = f.ts
+        LEFT JOIN l ON s.region = l.region AND s.ts = l.ts)"""
+
+CURTAILMENT_BACKFILL_SQL = f"""
+WITH {CURTAILMENT_HOURLY_CTE}
+SELECT region, ts AS timestamp, total_curtailed_mwh, transmission_mwh, oversupply_mwh FROM curt
+"""
+
+CURTAILMENT_SYSTEM_TOTAL_SQL = """
+SELECT timezone('UTC', interval_start) AS timestamp,
+  coalesce(sum(CASE WHEN NOT isnan(curtailment_mwh) THEN curtailment_mwh END), 0.0)
+    AS total_curtailed_mwh,
+  coalesce(sum(CASE WHEN lower(curtailment_reason) = 'local' AND NOT isnan(curtailment_mwh)
+    THEN curtailment_mwh END), 0.0) AS transmission_mwh,
+  coalesce(sum(CASE WHEN lower(curtailment_reason) = 'system' AND NOT isnan(curtailment_mwh)
+    THEN curtailment_mwh END), 0.0) AS oversupply_mwh,
+  'CAISO' AS region
+FROM curtailment_report WHERE interval_start IS NOT NULL
+GROUP BY interval_start
+"""
+
+GENERATION_LOAD_BACKFILL_SQL = f"""
+WITH {GENERATION_LOAD_HOURLY_CTE}
+SELECT region, ts AS timestamp, solar_mwh, wind_mwh, demand_mwh FROM gen
+"""
+
+TRAILING_DAYS_BACKFILL_SQL = f"""
+WITH {CURTAILMENT_HOURLY_CTE.replace(
+    "WHERE r.interval_start IS NOT NULL",
+    "WHERE r.interval_start IS NOT NULL AND r.report_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-31'")}
+SELECT region, ts AS timestamp, total_curtailed_mwh, transmission_mwh, oversupply_mwh FROM curt
+"""
+
+WEATHER_ARCHIVE_CTE = """
+docs AS (
+  SELECT payload_id, zone, fetched_at, body FROM weather_payloads
+  WHERE kind = 'archive' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON, '$.hourly') = 'OBJECT'),
+arr AS (
+  SELECT payload_id, zone, fetched_at,
+    CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
+    CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS temp,
+    CAST(json_extract(body, '$.hourly.shortwave_radiation') AS DOUBLE[]) AS rad,
+    CAST(json_extract(body, '$.hourly.wind_speed_10m') AS DOUBLE[]) AS wind,
+    CAST(json_extract(body, '$.hourly.cloud_cover') AS DOUBLE[]) AS cloud
+  FROM docs),
+good AS (
+  SELECT * FROM arr
+  WHERE t IS NOT NULL AND temp IS NOT NULL AND rad IS NOT NULL AND wind IS NOT NULL
+    AND cloud IS NOT NULL AND len(t) = len(temp) AND len(t) = len(rad) AND len(t) = len(wind)
+    AND len(t) = len(cloud)),
+hours AS (
+  SELECT payload_id, zone, fetched_at, unnest(t) AS tm, unnest(temp) AS temp_c,
+    unnest(rad) AS irradiance_w_m2, unnest(wind) AS wind_kmh, unnest(cloud) AS cloud_cover_pct
+  FROM good),
+wx AS (
+  SELECT zone, CAST(strptime(tm, '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS ts, irradiance_w_m2,
+    wind_kmh / 3.6 AS wind_speed_ms, temp_c, cloud_cover_pct
+  FROM hours
+  QUALIFY row_number() OVER (PARTITION BY zone, tm ORDER BY fetched_at DESC, payload_id DESC) = 1)"""
+
+WEATHER_HISTORY_BACKFILL_SQL = f"""
+WITH {WEATHER_ARCHIVE_CTE}
+SELECT zone, ts AS timestamp, irradiance_w_m2, wind_speed_ms, temp_c, cloud_cover_pct FROM wx
+"""
+
+WEATHER_TRAILING_BACKFILL_SQL = f"""
+WITH {WEATHER_ARCHIVE_CTE}
+SELECT zone, ts AS timestamp, irradiance_w_m2, wind_speed_ms, temp_c, cloud_cover_pct FROM wx
+WHERE CAST(ts AS DATE) BETWEEN DATE '2025-05-31' AND DATE '2026-05-31'
+"""
+
+WEATHER_FORECAST_48H_SQL = """
+WITH docs AS (
+  SELECT payload_id, zone, fetched_at, CAST(timezone('UTC', fetched_at) AS DATE) AS issue_date, body
+  FROM weather_payloads
+  WHERE kind = 'forecast' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON, '$.hourly') = 'OBJECT'),
+arr AS (
+  SELECT payload_id, zone, fetched_at, issue_date,
+    CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
+    CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS temp,
+    CAST(json_extract(body, '$.hourly.shortwave_radiation') AS DOUBLE[]) AS rad,
+    CAST(json_extract(body, '$.hourly.wind_speed_10m') AS DOUBLE[]) AS wind,
+    CAST(json_extract(body, '$.hourly.cloud_cover') AS DOUBLE[]) AS cloud
+  FROM docs),
+good AS (
+  SELECT * FROM arr
+  WHERE t IS NOT NULL AND temp IS NOT NULL AND rad IS NOT NULL AND wind IS NOT NULL
+    AND cloud IS NOT NULL AND len(t) = len(temp) AND len(t) = len(rad) AND len(t) = len(wind)
+    AND len(t) = len(cloud)
+  QUALIFY row_number() OVER (PARTITION BY zone, issue_date ORDER BY fetched_at DESC, payload_id DESC) = 1),
+hours AS (
+  SELECT zone, issue_date, unnest(t) AS tm, unnest(temp) AS temp_c, unnest(rad) AS irradiance_w_m2,
+    unnest(wind) AS wind_kmh, unnest(cloud) AS cloud_cover_pct
+  FROM good)
+SELECT zone, issue_date, CAST(strptime(tm, '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS timestamp,
+  irradiance_w_m2, wind_kmh / 3.6 AS wind_speed_ms, temp_c, cloud_cover_pct
+FROM hours
+WHERE CAST(strptime(tm, '%Y-%m-%dT%H:%M') AS TIMESTAMP) >= CAST(issue_date AS TIMESTAMP)
+  AND CAST(strptime(tm, '%Y-%m-%dT%H:%M') AS TIMESTAMP) < CAST(issue_date AS TIMESTAMP) + INTERVAL 48 HOUR
+"""
