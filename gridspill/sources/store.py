@@ -115,3 +115,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/rdd")
     return df.checkpoint(eager=True)
+
+
+def upsert(tables: TableStore, updates: DataFrame, name: str, keys: Sequence[str],
+           partition_by: str) -> int:
+    """Insert or replace rows of ``name`` by ``keys``; other rows stay unchanged.
+
+    Only the partitions (``partition_by`` values) that the updates touch are
+    read and rewritten: their untouched rows plus the updates are
+    checkpointed, then those partitions are overwritten dynamically. A rerun
+    with the same updates leaves the same table.
+    """
+    if not tables.exists(name):
+        return tables.write_partitions(updates, name, [partition_by])
+    current = tables.read(name)
+    touched = updates.select(partition_by).distinct()
+    kept = (current.join(touched, partition_by, "left_semi")
+            .join(updates.select(*keys), list(keys), "left_anti"))
+    merged = cut_lineage(kept.unionByName(updates.select(*current.columns)))
+    return tables.write_partitions(merged, name, [partition_by])
+
+
+def done_keys(tables: TableStore, log_name: str, column: str) -> DataFrame | None:
+    """Keys already recorded in a job's progress log, or None when there is none."""
+    if not tables.exists(log_name):
+        return None
+    return tables.read(log_name).select(column).distinct()
