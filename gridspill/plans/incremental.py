@@ -71,7 +71,7 @@ def append_report_days(spark: SparkSession, source_dir: str, store: str | None =
     hour fed by late rows appears once per report day that carried it.
     """
     pin_utc(spark)
-    tables = TableStore(spark, store)
+    tables = TableStore(spark, store, source_dir)
     report = feeds.curtailment_report(spark, source_dir)
     pending = _pending_days(spark, report, tables, DAILY_LOG, days)
     if not pending:
@@ -90,7 +90,7 @@ def curtailment_daily_append(spark: SparkSession, source_dir: str,
                              store: str | None = None) -> DataFrame:
     """Load every pending report day into the append-only daily table and return it."""
     append_report_days(spark, source_dir, store)
-    return TableStore(spark, store).read(DAILY_TABLE).select(
+    return TableStore(spark, store, source_dir).read(DAILY_TABLE).select(
         "report_date", *schemas.CURTAILMENT_COLUMNS)
 
 
@@ -102,7 +102,7 @@ def merge_report_days(spark: SparkSession, source_dir: str, store: str | None =
     (merged days plus the new ones), so late rows correct their hour.
     """
     pin_utc(spark)
-    tables = TableStore(spark, store)
+    tables = TableStore(spark, store, source_dir)
     report = feeds.curtailment_report(spark, source_dir)
     zones = feeds.grid_zones(spark, source_dir)
     pending = _pending_days(spark, report, tables, MERGED_LOG, days)
@@ -132,7 +132,7 @@ def curtailment_upsert_merge(spark: SparkSession, source_dir: str,
                              store: str | None = None) -> DataFrame:
     """Merge every pending report day into the current hourly table and return it."""
     merge_report_days(spark, source_dir, store)
-    return TableStore(spark, store).read(MERGED_TABLE).select(*schemas.CURTAILMENT_COLUMNS)
+    return TableStore(spark, store, source_dir).read(MERGED_TABLE).select(*schemas.CURTAILMENT_COLUMNS)
 
 
 # ----------------------------------------------------------------- weather merge
@@ -140,7 +140,8 @@ def curtailment_upsert_merge(spark: SparkSession, source_dir: str,
 WEATHER_VERSIONED = (*schemas.WEATHER_COLUMNS, "fetched_at", "payload_id")
 
 
-def merge_weather_documents(tables: TableStore, payloads: DataFrame) -> int:
+def merge_weather_documents(tables: TableStore, payloads: DataFrame, table: str = WEATHER_TABLE,
+                            quarantine: str = WEATHER_QUARANTINE) -> int:
     """Merge a batch of archive documents into the weather table by version.
 
     A (zone, hour) row is replaced only by a well-formed document with a
@@ -150,31 +151,31 @@ def merge_weather_documents(tables: TableStore, payloads: DataFrame) -> int:
     """
     classified = weather_docs.classify(payloads)
     bad = weather_docs.rejects(classified)
-    if tables.exists(WEATHER_QUARANTINE):
-        bad = bad.join(tables.read(WEATHER_QUARANTINE).select("payload_id"), "payload_id",
+    if tables.exists(quarantine):
+        bad = bad.join(tables.read(quarantine).select("payload_id"), "payload_id",
                        "left_anti")
     tables.append(bad.select("payload_id", "zone", "kind", "fetched_at", "reason"),
-                  WEATHER_QUARANTINE)
+                  quarantine)
     rows = weather_docs.hourly_rows(classified)
     version = F.struct("fetched_at", "payload_id", *schemas.WEATHER_VALUE_COLUMNS)
     latest = (rows.groupBy("zone", "timestamp").agg(F.max(version).alias("v"))
               .select("zone", "timestamp", "v.*"))
     candidates = cut_lineage(latest.withColumn("day", C.utc_date("timestamp")))
-    if tables.exists(WEATHER_TABLE):
-        current = tables.read(WEATHER_TABLE).join(
+    if tables.exists(table):
+        current = tables.read(table).join(
             candidates.select("day").distinct(), "day", "left_semi")
         both = current.unionByName(candidates.select(*current.columns))
         v = F.struct("fetched_at", "payload_id", *schemas.WEATHER_VALUE_COLUMNS)
         candidates = (both.groupBy("zone", "timestamp", "day").agg(F.max(v).alias("v"))
                       .select("zone", "timestamp", "day", "v.*"))
     return upsert(tables, cut_lineage(candidates.select(*WEATHER_VERSIONED, "day")),
-                  WEATHER_TABLE, ["zone", "timestamp"], "day")
+                  table, ["zone", "timestamp"], "day")
 
 
 def merge_weather(spark: SparkSession, source_dir: str, store: str | None = None) -> int:
     """Merge every archive document not merged before; record the merged payload ids."""
     pin_utc(spark)
-    tables = TableStore(spark, store)
+    tables = TableStore(spark, store, source_dir)
     docs = feeds.weather_payloads(spark, source_dir, kind="archive")
     done = done_keys(tables, WEATHER_LOG, "payload_id")
     if done is not None:
@@ -191,7 +192,7 @@ def weather_upsert_merge(spark: SparkSession, source_dir: str, store: str | None
                          ) -> DataFrame:
     """Merge pending archive documents into the weather table and return it."""
     merge_weather(spark, source_dir, store)
-    return TableStore(spark, store).read(WEATHER_TABLE).select(*schemas.WEATHER_COLUMNS)
+    return TableStore(spark, store, source_dir).read(WEATHER_TABLE).select(*schemas.WEATHER_COLUMNS)
 
 
 # ----------------------------------------------------------------- read path
@@ -200,4 +201,4 @@ def read_table_ordered(spark: SparkSession, source_dir: str, store: str | None =
                        ) -> DataFrame:
     """Rebuild the curtailment table from all report days, then read it back in time order."""
     ingest.run_curtailment_backfill(spark, source_dir, store=store)
-    return TableStore(spark, store).read_ordered("curtailment", then_by=["region"])
+    return TableStore(spark, store, source_dir).read_ordered("curtailment", then_by=["region"])

@@ -145,7 +145,7 @@ def run_curtailment_backfill(spark: SparkSession, source_dir: str, first_day=Non
     missing = missing_report_days(report.withColumnRenamed("zone", "series"),
                                   zones.select(F.col("zone").alias("series")),
                                   "curtailment", first, last)
-    tables = TableStore(spark, store)
+    tables = TableStore(spark, store, source_dir)
     n_missing = tables.replace(missing, "curtailment_missing_days")
     rows = tables.replace(build_curtailment(report, zones), "curtailment")
     log.info("curtailment: %d rows stored, %d zone-days missing", rows, n_missing)
@@ -179,7 +179,7 @@ def run_generation_load_backfill(spark: SparkSession, source_dir: str, first_day
             F.col("region").alias("series")).distinct()
         gaps.append(missing_report_days(df.withColumnRenamed("region", "series"), regions,
                                         feed_name, first, last))
-    tables = TableStore(spark, store)
+    tables = TableStore(spark, store, source_dir)
     n_missing = tables.replace(gaps[0].unionByName(gaps[1]), "generation_load_missing_days")
     rows = tables.replace(build_generation_load(fuel, load), "generation_load")
     log.info("generation_load: %d rows stored, %d region-days missing", rows, n_missing)
@@ -203,7 +203,7 @@ def run_weather_backfill(spark: SparkSession, source_dir: str, first_day=None, l
     pin_utc(spark)
     payloads = feeds.weather_payloads(spark, source_dir, kind="archive")
     classified = weather_docs.classify(payloads)
-    tables = TableStore(spark, store)
+    tables = TableStore(spark, store, source_dir)
     n_rejects = tables.replace(weather_docs.rejects(classified), "weather_rejects")
     rows_in_range = weather_docs.hourly_rows(classified).where(
         weather_docs.hour_in_utc_days("timestamp", first_day, last_day))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Every instant is handled in UTC; local calendars are derived explicitly.
@@ -42,8 +44,14 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Falls back to the context's checkpoint folder when one was set with
+    ``SparkContext.setCheckpointDir``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set: point it at a folder shared by all "
@@ -51,12 +59,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def store_root(spark: SparkSession, root: str | None = None) -> str:
+def store_root(spark: SparkSession, root: str | None = None,
+               source_dir: str | None = None) -> str:
     """Folder holding the stored tables, models and job state.
 
-    An explicit ``root`` wins; otherwise tables live in a subfolder of the
-    shared checkpoint folder, which survives the loss of any executor.
+    An explicit ``root`` wins. Otherwise tables live in a subfolder of the
+    shared checkpoint folder, which survives the loss of any executor, with
+    one namespace per source folder so progress logs, stream checkpoints and
+    models of different landing folders never mix.
     """
     if root:
         return root.rstrip("/")
-    return f"{checkpoint_root(spark)}/{STORE_SUBDIR}"
+    base = f"{checkpoint_root(spark)}/{STORE_SUBDIR}"
+    if source_dir is None:
+        return base
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/{digest}"

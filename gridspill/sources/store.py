@@ -31,9 +31,10 @@ class TableStore:
     """Named Parquet tables under ``root`` (default: a folder in the shared
     checkpoint folder)."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 source_dir: str | None = None):
         self.spark = spark
-        self.root = store_root(spark, root)
+        self.root = store_root(spark, root, source_dir)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
