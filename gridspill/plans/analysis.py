@@ -142,7 +142,7 @@ def capacity_factor_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     gen = inputs.generation_load(spark, source_dir)
     daily = (gen.withColumn("day", C.local_date("timestamp"))
              .groupBy("region", "day")
-             .agg(C.sum_or_zero("solar_mwh").alias("solar_mwh"),
+             .agg(F.sum("solar_mwh").alias("solar_mwh"),
                   F.count("solar_mwh").alias("hours")))
     zones = inputs.zones(spark, source_dir)
     cap = capacity_by_day(feeds.plants(spark, source_dir), zones, daily, fuel="Solar")
@@ -377,3 +377,242 @@ def monthly_curtailment_share(spark: SparkSession, source_dir: str,
     d = F.coalesce("delivered_mwh", F.lit(0.0))
     return j.select("region", "month", c.alias("curtailed_mwh"), d.alias("delivered_mwh"),
                     F.try_divide(c, F.when(c + d > 0, c + d)).alias("curtailed_share"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables, used as test oracles. ``ts`` in the
+# shared CTEs is a naive UTC timestamp; LOCAL turns it into Pacific wall time.
+
+LOCAL = "timezone('America/Los_Angeles', timezone('UTC', ts))"
+CURT = ingest.CURTAILMENT_HOURLY_CTE
+GEN = ingest.GENERATION_LOAD_HOURLY_CTE
+WX = ingest.WEATHER_ARCHIVE_CTE
+
+ALIGN_TABLES_SQL = f"""
+WITH {CURT}, {GEN}, {WX},
+rw AS (SELECT z.region, wx.ts, avg(irradiance_w_m2) AS irradiance_w_m2,
+         avg(wind_speed_ms) AS wind_speed_ms, avg(temp_c) AS temp_c,
+         avg(cloud_cover_pct) AS cloud_cover_pct
+       FROM wx JOIN grid_zones z ON wx.zone = z.zone GROUP BY z.region, wx.ts)
+SELECT c.region, c.ts AS timestamp, c.total_curtailed_mwh, c.transmission_mwh, c.oversupply_mwh,
+  g.solar_mwh, g.wind_mwh, g.demand_mwh, rw.irradiance_w_m2, rw.wind_speed_ms, rw.temp_c,
+  rw.cloud_cover_pct
+FROM curt c JOIN gen g ON c.region = g.region AND c.ts = g.ts
+JOIN rw ON c.region = rw.region AND c.ts = rw.ts
+"""
+
+ZONE_ROLLUP_SQL = f"""
+WITH zc AS (
+  SELECT zone, timezone('UTC', interval_start) AS ts,
+    coalesce(sum(CASE WHEN NOT isnan(curtailment_mwh) THEN curtailment_mwh END), 0.0)
+      AS total_curtailed_mwh,
+    coalesce(sum(CASE WHEN lower(curtailment_reason) = 'local' AND NOT isnan(curtailment_mwh)
+      THEN curtailment_mwh END), 0.0) AS transmission_mwh,
+    coalesce(sum(CASE WHEN lower(curtailment_reason) = 'system' AND NOT isnan(curtailment_mwh)
+      THEN curtailment_mwh END), 0.0) AS oversupply_mwh
+  FROM curtailment_report WHERE interval_start IS NOT NULL GROUP BY zone, interval_start),
+{WX}
+SELECT zc.zone, zc.ts AS timestamp, zc.total_curtailed_mwh, zc.transmission_mwh, zc.oversupply_mwh,
+  wx.irradiance_w_m2, wx.wind_speed_ms, wx.temp_c, wx.cloud_cover_pct
+FROM zc JOIN wx ON zc.zone = wx.zone AND zc.ts = wx.ts
+"""
+
+_SIGNAL = """
+SELECT {key}, CAST(count(*) AS BIGINT) AS n,
+  CASE WHEN var_samp(x) > 0 THEN covar_samp(x, y) / var_samp(x) END AS slope,
+  CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0
+       THEN covar_samp(x, y) / (sqrt(var_samp(x)) * sqrt(var_samp(y))) END AS correlation
+FROM (SELECT {key}, total_curtailed_mwh AS y, irradiance_w_m2 AS x FROM ({source}) s
+      WHERE total_curtailed_mwh IS NOT NULL AND irradiance_w_m2 IS NOT NULL) t
+GROUP BY {key}
+"""
+
+IRRADIANCE_SIGNAL_SQL = f"""
+WITH {CURT}, {GEN}, {WX},
+rw AS (SELECT z.region, wx.ts, avg(irradiance_w_m2) AS irradiance_w_m2
+       FROM wx JOIN grid_zones z ON wx.zone = z.zone GROUP BY z.region, wx.ts),
+aligned AS (SELECT c.region, c.total_curtailed_mwh, rw.irradiance_w_m2
+            FROM curt c JOIN gen g ON c.region = g.region AND c.ts = g.ts
+            JOIN rw ON c.region = rw.region AND c.ts = rw.ts)
+""" + _SIGNAL.format(key="region", source="SELECT * FROM aligned")
+
+IRRADIANCE_SIGNAL_BY_ZONE_SQL = (
+    ZONE_ROLLUP_SQL.replace("SELECT zc.zone, zc.ts AS timestamp", ", zr AS (SELECT zc.zone, zc.ts",
+                            1)
+    .replace("FROM zc JOIN wx ON zc.zone = wx.zone AND zc.ts = wx.ts",
+             "FROM zc JOIN wx ON zc.zone = wx.zone AND zc.ts = wx.ts)")
+    + _SIGNAL.format(key="zone", source="SELECT * FROM zr"))
+
+CAPACITY_JOIN_SQL = f"""
+WITH {GEN},
+p AS (SELECT z.region, p.nameplate_mw, p.online_date, p.retired_date
+      FROM plants p JOIN grid_zones z ON p.zone = z.zone
+      WHERE p.online_date IS NOT NULL AND p.nameplate_mw IS NOT NULL),
+g2 AS (SELECT *, CAST({LOCAL} AS DATE) AS d FROM gen),
+cap AS (SELECT k.region, k.d, sum(p.nameplate_mw) AS c
+        FROM (SELECT DISTINCT region, d FROM g2) k
+        JOIN p ON p.region = k.region AND p.online_date <= k.d
+          AND (p.retired_date IS NULL OR p.retired_date > k.d)
+        GROUP BY k.region, k.d)
+SELECT g2.region, g2.ts AS timestamp, g2.solar_mwh, g2.wind_mwh, g2.demand_mwh,
+  coalesce(cap.c, 0.0) AS capacity_mwh
+FROM g2 LEFT JOIN cap ON cap.region = g2.region AND cap.d = g2.d
+"""
+
+CAPACITY_FACTOR_DAILY_SQL = f"""
+WITH {GEN},
+d AS (SELECT region, CAST({LOCAL} AS DATE) AS day, sum(solar_mwh) AS solar_mwh,
+        CAST(count(solar_mwh) AS BIGINT) AS hours FROM gen GROUP BY ALL),
+p AS (SELECT z.region, p.nameplate_mw, p.online_date, p.retired_date
+      FROM plants p JOIN grid_zones z ON p.zone = z.zone
+      WHERE p.fuel = 'Solar' AND p.online_date IS NOT NULL AND p.nameplate_mw IS NOT NULL),
+cap AS (SELECT d.region, d.day, sum(p.nameplate_mw) AS c FROM d
+        JOIN p ON p.region = d.region AND p.online_date <= d.day
+          AND (p.retired_date IS NULL OR p.retired_date > d.day)
+        GROUP BY d.region, d.day),
+cs AS (SELECT z.region, CAST(timezone('America/Los_Angeles', r.interval_start) AS DATE) AS day,
+         coalesce(sum(CASE WHEN NOT isnan(r.curtailment_mwh) THEN r.curtailment_mwh END), 0.0) AS v
+       FROM curtailment_report r JOIN grid_zones z ON r.zone = z.zone
+       WHERE r.interval_start IS NOT NULL AND lower(trim(r.fuel_type)) = 'solar' GROUP BY ALL)
+SELECT d.region, d.day, d.solar_mwh, d.hours, coalesce(cap.c, 0.0) AS solar_capacity_mw,
+  CASE WHEN coalesce(cap.c, 0.0) * d.hours <> 0 THEN d.solar_mwh / (coalesce(cap.c, 0.0) * d.hours)
+  END AS capacity_factor,
+  coalesce(cs.v, 0.0) AS curtailed_solar_mwh
+FROM d LEFT JOIN cap ON cap.region = d.region AND cap.day = d.day
+LEFT JOIN cs ON cs.region = d.region AND cs.day = d.day
+"""
+
+SPLIT_SERIES_SQL = f"""
+WITH {CURT}
+SELECT region, CAST({LOCAL} AS DATE) AS period_start, sum(total_curtailed_mwh) AS total_curtailed_mwh,
+  sum(transmission_mwh) AS transmission_mwh, sum(oversupply_mwh) AS oversupply_mwh,
+  CASE WHEN sum(total_curtailed_mwh) <> 0 THEN sum(transmission_mwh) / sum(total_curtailed_mwh)
+  END AS transmission_share
+FROM curt GROUP BY ALL
+"""
+
+HISTORY_HEATMAP_SQL = f"""
+WITH {CURT},
+regions AS (SELECT DISTINCT region FROM curt),
+cells AS (SELECT region, CAST(lt AS DATE) AS day, hour(lt) AS hour, sum(total_curtailed_mwh) AS v
+          FROM (SELECT *, {LOCAL} AS lt FROM curt) x GROUP BY ALL),
+grid AS (SELECT r.region, CAST(g.d AS DATE) AS day, h.h AS hour
+         FROM regions r, generate_series(DATE '2026-03-03', DATE '2026-05-31', INTERVAL 1 DAY) AS g(d),
+           range(0, 24) AS h(h))
+SELECT grid.region, grid.day, CAST(grid.hour AS INTEGER) AS hour, cells.v AS curtailed_mwh
+FROM grid LEFT JOIN cells ON grid.region = cells.region AND grid.day = cells.day
+  AND grid.hour = cells.hour
+"""
+
+HOURLY_CURTAILMENT_PROFILE_SQL = f"""
+WITH {CURT}, x AS (SELECT *, {LOCAL} AS lt FROM curt)
+SELECT region, CAST(date_trunc('month', lt) AS DATE) AS month, CAST(hour(lt) AS INTEGER) AS hour,
+  CAST(count(*) AS BIGINT) AS hours, avg(total_curtailed_mwh) AS avg_curtailed_mwh,
+  avg(transmission_mwh) AS avg_transmission_mwh, avg(oversupply_mwh) AS avg_oversupply_mwh
+FROM x GROUP BY ALL
+"""
+
+DAILY_CURTAILMENT_SUMMARY_SQL = f"""
+WITH {CURT}, x AS (SELECT *, CAST({LOCAL} AS DATE) AS day FROM curt),
+p AS (SELECT region, day, ts, total_curtailed_mwh,
+        row_number() OVER (PARTITION BY region, day ORDER BY total_curtailed_mwh DESC, ts) AS rn
+      FROM x),
+agg AS (SELECT region, day, sum(total_curtailed_mwh) AS total_curtailed_mwh,
+          sum(transmission_mwh) AS transmission_mwh, sum(oversupply_mwh) AS oversupply_mwh,
+          CAST(count(*) AS BIGINT) AS hours_reported,
+          CAST(count(*) FILTER (WHERE total_curtailed_mwh > 0) AS BIGINT) AS hours_curtailed
+        FROM x GROUP BY region, day)
+SELECT agg.*, CASE WHEN p.total_curtailed_mwh > 0 THEN p.ts END AS peak_timestamp,
+  CASE WHEN p.total_curtailed_mwh > 0 THEN p.total_curtailed_mwh END AS peak_mwh
+FROM agg JOIN p ON agg.region = p.region AND agg.day = p.day AND p.rn = 1
+"""
+
+TOP_CURTAILMENT_HOURS_SQL = f"""
+WITH {CURT}
+SELECT region, CAST(rk AS INTEGER) AS rank, ts AS timestamp, total_curtailed_mwh FROM (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY total_curtailed_mwh DESC, ts) AS rk
+  FROM curt) x
+WHERE rk <= 10
+"""
+
+CURTAILMENT_EPISODES_SQL = f"""
+WITH {CURT},
+pos AS (SELECT region, ts, total_curtailed_mwh AS v,
+          epoch(ts) - 3600 * row_number() OVER (PARTITION BY region ORDER BY ts) AS grp
+        FROM curt WHERE total_curtailed_mwh > 0)
+SELECT region, min(ts) AS episode_start, max(ts) + INTERVAL 1 HOUR AS episode_end,
+  CAST(count(*) AS BIGINT) AS hours, sum(v) AS curtailed_mwh, max(v) AS peak_mwh
+FROM pos GROUP BY region, grp
+"""
+
+ZONE_CURTAILMENT_RANK_SQL = """
+WITH s AS (
+  SELECT CAST(date_trunc('month', timezone('America/Los_Angeles', interval_start)) AS DATE) AS month,
+    zone, coalesce(sum(CASE WHEN NOT isnan(curtailment_mwh) THEN curtailment_mwh END), 0.0)
+      AS curtailed_mwh
+  FROM curtailment_report WHERE interval_start IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY month ORDER BY curtailed_mwh DESC) AS rk FROM s)
+SELECT r.month, r.zone, z.region, r.curtailed_mwh, CAST(r.rk AS INTEGER) AS rank
+FROM r LEFT JOIN grid_zones z ON r.zone = z.zone WHERE r.rk <= 20
+"""
+
+CURTAILMENT_BY_FUEL_HOURLY_SQL = """
+SELECT z.region, timezone('UTC', r.interval_start) AS timestamp, lower(trim(r.fuel_type)) AS fuel,
+  coalesce(sum(CASE WHEN NOT isnan(r.curtailment_mwh) THEN r.curtailment_mwh END), 0.0)
+    AS total_curtailed_mwh,
+  coalesce(sum(CASE WHEN lower(r.curtailment_reason) = 'local' AND NOT isnan(r.curtailment_mwh)
+    THEN r.curtailment_mwh END), 0.0) AS transmission_mwh,
+  coalesce(sum(CASE WHEN lower(r.curtailment_reason) = 'system' AND NOT isnan(r.curtailment_mwh)
+    THEN r.curtailment_mwh END), 0.0) AS oversupply_mwh
+FROM curtailment_report r JOIN grid_zones z ON r.zone = z.zone
+WHERE r.interval_start IS NOT NULL
+GROUP BY z.region, r.interval_start, lower(trim(r.fuel_type))
+"""
+
+CURTAILMENT_TYPE_ROLLUP_SQL = """
+WITH x AS (
+  SELECT z.region,
+    CAST(date_trunc('month', timezone('America/Los_Angeles', r.interval_start)) AS DATE) AS month,
+    lower(trim(r.curtailment_type)) AS ctype,
+    CASE WHEN lower(r.curtailment_reason) = 'local' THEN 'transmission'
+         WHEN lower(r.curtailment_reason) = 'system' THEN 'oversupply' ELSE 'other' END AS reason_class,
+    lower(trim(r.fuel_type)) AS fuel,
+    CASE WHEN NOT isnan(r.curtailment_mwh) THEN r.curtailment_mwh END AS mwh
+  FROM curtailment_report r JOIN grid_zones z ON r.zone = z.zone
+  WHERE r.interval_start IS NOT NULL)
+SELECT region, month,
+  CASE WHEN grouping(ctype) = 1 THEN 'ALL' ELSE ctype END AS ctype,
+  CASE WHEN grouping(reason_class) = 1 THEN 'ALL' ELSE reason_class END AS reason_class,
+  CASE WHEN grouping(fuel) = 1 THEN 'ALL' ELSE fuel END AS fuel,
+  coalesce(sum(mwh), 0.0) AS curtailed_mwh, CAST(count(*) AS BIGINT) AS report_rows
+FROM x GROUP BY region, month, CUBE (ctype, reason_class, fuel)
+"""
+
+NET_LOAD_HOURLY_SQL = f"""
+WITH {GEN}, n AS (SELECT region, ts, demand_mwh - solar_mwh - wind_mwh AS net FROM gen)
+SELECT a.region, a.ts AS timestamp, a.net AS net_load_mwh, a.net - b.net AS ramp_3h_mwh
+FROM n a LEFT JOIN n b ON a.region = b.region AND b.ts = a.ts - INTERVAL 3 HOUR
+"""
+
+CURTAILMENT_SHARE_HOURLY_SQL = f"""
+WITH {CURT}, {GEN}
+SELECT c.region, c.ts AS timestamp, c.total_curtailed_mwh,
+  c.total_curtailed_mwh + g.solar_mwh + g.wind_mwh AS available_mwh,
+  CASE WHEN c.total_curtailed_mwh + g.solar_mwh + g.wind_mwh > 0
+       THEN c.total_curtailed_mwh / (c.total_curtailed_mwh + g.solar_mwh + g.wind_mwh) END
+    AS curtailed_share
+FROM curt c JOIN gen g ON c.region = g.region AND c.ts = g.ts
+"""
+
+MONTHLY_CURTAILMENT_SHARE_SQL = f"""
+WITH {CURT}, {GEN},
+cm AS (SELECT region, CAST(date_trunc('month', {LOCAL}) AS DATE) AS month,
+         sum(total_curtailed_mwh) AS c FROM curt GROUP BY ALL),
+gm AS (SELECT region, CAST(date_trunc('month', {LOCAL}) AS DATE) AS month,
+         coalesce(sum(solar_mwh), 0.0) + coalesce(sum(wind_mwh), 0.0) AS d FROM gen GROUP BY ALL)
+SELECT coalesce(cm.region, gm.region) AS region, coalesce(cm.month, gm.month) AS month,
+  coalesce(c, 0.0) AS curtailed_mwh, coalesce(d, 0.0) AS delivered_mwh,
+  CASE WHEN coalesce(c, 0.0) + coalesce(d, 0.0) > 0
+       THEN coalesce(c, 0.0) / (coalesce(c, 0.0) + coalesce(d, 0.0)) END AS curtailed_share
+FROM cm FULL OUTER JOIN gm ON cm.region = gm.region AND cm.month = gm.month
+"""

@@ -348,33 +348,38 @@ SELECT zone, ts AS timestamp, irradiance_w_m2, wind_speed_ms, temp_c, cloud_cove
 WHERE CAST(ts AS DATE) BETWEEN DATE '2025-05-31' AND DATE '2026-05-31'
 """
 
-WEATHER_FORECAST_48H_SQL = """
-WITH docs AS (
+WEATHER_FORECAST_CTE = """
+fdocs AS (
   SELECT payload_id, zone, fetched_at, CAST(timezone('UTC', fetched_at) AS DATE) AS issue_date, body
   FROM weather_payloads
   WHERE kind = 'forecast' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
     AND json_type(body::JSON, '$.hourly') = 'OBJECT'),
-arr AS (
+farr AS (
   SELECT payload_id, zone, fetched_at, issue_date,
     CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
     CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS temp,
     CAST(json_extract(body, '$.hourly.shortwave_radiation') AS DOUBLE[]) AS rad,
     CAST(json_extract(body, '$.hourly.wind_speed_10m') AS DOUBLE[]) AS wind,
     CAST(json_extract(body, '$.hourly.cloud_cover') AS DOUBLE[]) AS cloud
-  FROM docs),
-good AS (
-  SELECT * FROM arr
+  FROM fdocs),
+fgood AS (
+  SELECT * FROM farr
   WHERE t IS NOT NULL AND temp IS NOT NULL AND rad IS NOT NULL AND wind IS NOT NULL
     AND cloud IS NOT NULL AND len(t) = len(temp) AND len(t) = len(rad) AND len(t) = len(wind)
     AND len(t) = len(cloud)
   QUALIFY row_number() OVER (PARTITION BY zone, issue_date ORDER BY fetched_at DESC, payload_id DESC) = 1),
-hours AS (
-  SELECT zone, issue_date, unnest(t) AS tm, unnest(temp) AS temp_c, unnest(rad) AS irradiance_w_m2,
-    unnest(wind) AS wind_kmh, unnest(cloud) AS cloud_cover_pct
-  FROM good)
-SELECT zone, issue_date, CAST(strptime(tm, '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS timestamp,
-  irradiance_w_m2, wind_kmh / 3.6 AS wind_speed_ms, temp_c, cloud_cover_pct
-FROM hours
-WHERE CAST(strptime(tm, '%Y-%m-%dT%H:%M') AS TIMESTAMP) >= CAST(issue_date AS TIMESTAMP)
-  AND CAST(strptime(tm, '%Y-%m-%dT%H:%M') AS TIMESTAMP) < CAST(issue_date AS TIMESTAMP) + INTERVAL 48 HOUR
+fhours AS (
+  SELECT zone, issue_date, CAST(strptime(unnest(t), '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS ts,
+    unnest(temp) AS temp_c, unnest(rad) AS irradiance_w_m2, unnest(wind) AS wind_kmh,
+    unnest(cloud) AS cloud_cover_pct
+  FROM fgood),
+fc AS (
+  SELECT DISTINCT zone, issue_date, ts AS timestamp, irradiance_w_m2, wind_kmh / 3.6 AS wind_speed_ms,
+    temp_c, cloud_cover_pct
+  FROM fhours
+  WHERE ts >= CAST(issue_date AS TIMESTAMP) AND ts < CAST(issue_date AS TIMESTAMP) + INTERVAL 48 HOUR)"""
+
+WEATHER_FORECAST_48H_SQL = f"""
+WITH {WEATHER_FORECAST_CTE}
+SELECT zone, issue_date, timestamp, irradiance_w_m2, wind_speed_ms, temp_c, cloud_cover_pct FROM fc
 """

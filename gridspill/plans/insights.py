@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridspill.functions import columns as C
 from gridspill.operators import timeseries
-from gridspill.plans import features, inputs
+from gridspill.plans import features, ingest, inputs
 from gridspill.session import GRID_TIME_ZONE
 
 # Share of transmission-driven energy above which an hour is tagged 'transmission'.
@@ -146,3 +146,71 @@ def baseline_backtest_monthly(spark: SparkSession, source_dir: str,
     return (lagged.groupBy("region", C.local_month("timestamp", tz).alias("month"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"),
                  F.avg(err).alias("bias")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables, used as test oracles (default as_of).
+
+_CURT = f"WITH {ingest.CURTAILMENT_HOURLY_CTE}"
+_LOCAL = "timezone('America/Los_Angeles', timezone('UTC', {ts}))"
+
+ROOT_CAUSE_SQL = f"""
+{_CURT}, s AS (SELECT *, CASE WHEN total_curtailed_mwh <> 0
+                         THEN transmission_mwh / total_curtailed_mwh END AS share FROM curt)
+SELECT coalesce(region, 'CAISO') AS region, ts AS timestamp,
+  CASE WHEN share > 0.5 THEN 'transmission' WHEN share IS NOT NULL THEN 'oversupply' END AS type,
+  share AS transmission_share
+FROM s
+"""
+
+BASELINE_FORECAST_48H_SQL = f"""
+{_CURT}, hist AS (SELECT * FROM curt WHERE ts < TIMESTAMP '2026-05-31 00:00:00'),
+h AS (SELECT r.region, g.t FROM (SELECT DISTINCT region FROM hist) r,
+        generate_series(TIMESTAMP '2026-05-31 00:00:00', TIMESTAMP '2026-06-01 23:00:00',
+                        INTERVAL 1 HOUR) AS g(t))
+SELECT h.region, h.t AS timestamp, hist.total_curtailed_mwh AS baseline_mwh
+FROM h LEFT JOIN hist ON hist.region = h.region AND hist.ts =
+  CASE WHEN h.t - INTERVAL 24 HOUR < TIMESTAMP '2026-05-31 00:00:00' THEN h.t - INTERVAL 24 HOUR
+       ELSE h.t - INTERVAL 48 HOUR END
+"""
+
+ROOT_CAUSE_FUTURE_SQL = f"""
+{_CURT}, wk AS (SELECT * FROM curt WHERE ts >= TIMESTAMP '2026-05-24 00:00:00'
+                 AND ts < TIMESTAMP '2026-05-31 00:00:00'),
+bh AS (SELECT region, hour({_LOCAL.format(ts="ts")}) AS lh, sum(transmission_mwh) AS tr,
+         sum(total_curtailed_mwh) AS tot FROM wk GROUP BY ALL),
+h AS (SELECT r.region, g.t FROM (SELECT DISTINCT region FROM wk) r,
+        generate_series(TIMESTAMP '2026-05-31 00:00:00', TIMESTAMP '2026-06-01 23:00:00',
+                        INTERVAL 1 HOUR) AS g(t)),
+j AS (SELECT h.region, h.t, CASE WHEN bh.tot <> 0 THEN bh.tr / bh.tot END AS share
+      FROM h LEFT JOIN bh ON bh.region = h.region AND bh.lh = hour({_LOCAL.format(ts="h.t")}))
+SELECT region, t AS timestamp,
+  CASE WHEN share > 0.5 THEN 'transmission' WHEN share IS NOT NULL THEN 'oversupply' END AS type,
+  share AS transmission_share
+FROM j
+"""
+
+CHARGE_WINDOW_HISTORY_SQL = f"""
+{_CURT}, x AS (SELECT region, CAST({_LOCAL.format(ts="ts")} AS DATE) AS day, ts,
+                 total_curtailed_mwh AS v FROM curt),
+pk AS (SELECT region, day, ts AS pts, v AS pv FROM (
+         SELECT *, row_number() OVER (PARTITION BY region, day ORDER BY v DESC, ts) AS rn FROM x) r
+       WHERE rn = 1 AND v > 0),
+m AS (SELECT x.*, pk.pts FROM x JOIN pk ON x.region = pk.region AND x.day = pk.day
+      WHERE x.v >= pk.pv / 2),
+g AS (SELECT *, epoch(ts) - 3600 * row_number() OVER (PARTITION BY region, day ORDER BY ts) AS grp
+      FROM m),
+pg AS (SELECT region, day, grp FROM g WHERE ts = pts)
+SELECT g.region, g.day, min(g.ts) AS window_start, max(g.ts) + INTERVAL 1 HOUR AS window_end,
+  sum(g.v) AS free_mwh
+FROM g JOIN pg ON g.region = pg.region AND g.day = pg.day AND g.grp = pg.grp
+GROUP BY g.region, g.day
+"""
+
+BASELINE_BACKTEST_MONTHLY_SQL = f"""
+{_CURT}, l AS (SELECT a.region, a.ts, a.total_curtailed_mwh AS y, b.total_curtailed_mwh AS lag
+               FROM curt a JOIN curt b ON a.region = b.region AND b.ts = a.ts - INTERVAL 24 HOUR)
+SELECT region, CAST(date_trunc('month', {_LOCAL.format(ts="ts")}) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS n, avg(abs(y - lag)) AS mae, avg(lag - y) AS bias
+FROM l GROUP BY ALL
+"""
