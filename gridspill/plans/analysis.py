@@ -283,27 +283,30 @@ def curtailment_type_rollup(spark: SparkSession, source_dir: str,
                             tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Monthly curtailed energy per region by type, reason class and fuel, with all subtotals.
 
-    One grouping-sets aggregate computes all eight levels in one pass; a
-    rolled-up dimension reads 'ALL' while a NULL raw value stays NULL.
+    Raw rows are first summed at the finest grain (region, month and the three
+    dimensions), combining map-side; the eight grouping sets then expand only
+    that small result, never the raw rows. A rolled-up dimension reads 'ALL'
+    while a NULL raw value stays NULL.
     """
     pin_utc(spark)
     report = with_region(feeds.curtailment_report(spark, source_dir),
                          inputs.zones(spark, source_dir)).where(
         F.col("interval_start").isNotNull())
     dims = ["ctype", "reason_class", "fuel"]
-    shaped = report.select(
+    fine = (report.groupBy(
         "region", C.local_month("interval_start", tz).alias("month"),
         C.clean_label("curtailment_type").alias("ctype"),
         C.reason_class("curtailment_reason").alias("reason_class"),
-        C.clean_label("fuel_type").alias("fuel"),
-        C.missing_as_null("curtailment_mwh").alias("mwh"))
+        C.clean_label("fuel_type").alias("fuel"))
+        .agg(F.sum(C.missing_as_null("curtailment_mwh")).alias("mwh"),
+             F.count(F.lit(1)).alias("n")))
     sets = []
     for mask in range(8):
         sets.append([F.col("region"), F.col("month"),
                      *[F.col(d) for i, d in enumerate(dims) if mask & (1 << i)]])
-    agg = shaped.groupingSets(sets, "region", "month", *dims).agg(
+    agg = fine.groupingSets(sets, "region", "month", *dims).agg(
         C.sum_or_zero("mwh").alias("curtailed_mwh"),
-        F.count(F.lit(1)).alias("report_rows"),
+        F.sum("n").alias("report_rows"),
         *[F.grouping(d).alias(f"_g_{d}") for d in dims])
     return agg.select("region", "month",
                       *[F.when(F.col(f"_g_{d}") == 1, F.lit("ALL")).otherwise(F.col(d)).alias(d)

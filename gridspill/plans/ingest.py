@@ -25,7 +25,7 @@ from gridspill.operators import hourly
 from gridspill.session import pin_utc
 from gridspill.sources import feeds, weather_docs
 from gridspill.sources.feeds import require_rows
-from gridspill.sources.store import TableStore
+from gridspill.sources.store import TableStore, cut_lineage
 
 log = logging.getLogger("gridspill")
 
@@ -205,11 +205,11 @@ def run_weather_backfill(spark: SparkSession, source_dir: str, first_day=None, l
     classified = weather_docs.classify(payloads)
     tables = TableStore(spark, store, source_dir)
     n_rejects = tables.replace(weather_docs.rejects(classified), "weather_rejects")
-    rows_in_range = weather_docs.hourly_rows(classified).where(
-        weather_docs.hour_in_utc_days("timestamp", first_day, last_day))
-    if rows_in_range.isEmpty():
+    # Parse once: the hourly result is materialised, checked, then written.
+    weather = cut_lineage(build_weather(payloads, first_day, last_day))
+    if weather.isEmpty():
         raise feeds.NoReportData("weather_payloads: no well-formed archive document in range")
-    rows = tables.replace(build_weather(payloads, first_day, last_day), "weather")
+    rows = tables.replace(weather, "weather")
     log.info("weather: %d rows stored, %d documents quarantined", rows, n_rejects)
     return BackfillRun(tables.read("weather"), rows)
 
