@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -47,11 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Falls back to the context's checkpoint folder when one was set with
-    ``SparkContext.setCheckpointDir``.
+    ``SparkContext.setCheckpointDir``, and in local mode to a new temporary
+    folder. On a cluster an unset folder is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine: a fresh local folder is shared by every executor thread.
+        root = tempfile.mkdtemp(prefix="gridspill-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set: point it at a folder shared by all "
