@@ -383,3 +383,9 @@ WEATHER_FORECAST_48H_SQL = f"""
 WITH {WEATHER_FORECAST_CTE}
 SELECT zone, issue_date, timestamp, irradiance_w_m2, wind_speed_ms, temp_c, cloud_cover_pct FROM fc
 """
+
+GENERATION_STREAM_HOURLY_SQL = f"""
+WITH {GENERATION_LOAD_HOURLY_CTE}
+SELECT f.region, f.ts AS timestamp, f.solar_mwh, f.wind_mwh, l.demand_mwh
+FROM f JOIN l ON f.region = l.region AND f.ts = l.ts
+"""
