@@ -16,6 +16,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,18 +151,21 @@ def merge_weather_documents(tables: TableStore, payloads: DataFrame, table: str
     table and are never merged. Merge order and reruns do not change the
     result. Returns the table's row count.
     """
-    classified = weather_docs.classify(payloads)
-    bad = weather_docs.rejects(classified)
-    if tables.exists(quarantine):
-        bad = bad.join(tables.read(quarantine).select("payload_id"), "payload_id",
-                       "left_anti")
-    tables.append(bad.select("payload_id", "zone", "kind", "fetched_at", "reason"),
-                  quarantine)
-    rows = weather_docs.hourly_rows(classified)
-    version = F.struct("fetched_at", "payload_id", *schemas.WEATHER_VALUE_COLUMNS)
-    latest = (rows.groupBy("zone", "timestamp").agg(F.max(version).alias("v"))
-              .select("zone", "timestamp", "v.*"))
-    candidates = cut_lineage(latest.withColumn("day", C.utc_date("timestamp")))
+    classified = weather_docs.classify(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = weather_docs.rejects(classified)
+        if tables.exists(quarantine):
+            bad = bad.join(tables.read(quarantine).select("payload_id"), "payload_id",
+                           "left_anti")
+        tables.append(bad.select("payload_id", "zone", "kind", "fetched_at", "reason"),
+                      quarantine)
+        rows = weather_docs.hourly_rows(classified)
+        version = F.struct("fetched_at", "payload_id", *schemas.WEATHER_VALUE_COLUMNS)
+        latest = (rows.groupBy("zone", "timestamp").agg(F.max(version).alias("v"))
+                  .select("zone", "timestamp", "v.*"))
+        candidates = cut_lineage(latest.withColumn("day", C.utc_date("timestamp")))
+    finally:
+        classified.unpersist()
     if tables.exists(table):
         current = tables.read(table).join(
             candidates.select("day").distinct(), "day", "left_semi")

@@ -16,6 +16,8 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,11 +204,18 @@ def run_weather_backfill(spark: SparkSession, source_dir: str, first_day=None, l
     """
     pin_utc(spark)
     payloads = feeds.weather_payloads(spark, source_dir, kind="archive")
-    classified = weather_docs.classify(payloads)
     tables = TableStore(spark, store, source_dir)
-    n_rejects = tables.replace(weather_docs.rejects(classified), "weather_rejects")
-    # Parse once: the hourly result is materialised, checked, then written.
-    weather = cut_lineage(build_weather(payloads, first_day, last_day))
+    # Documents are parsed once and kept for both uses (quarantine, hourly
+    # rows); a lost partition is re-parsed from its file.
+    classified = weather_docs.classify(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_rejects = tables.replace(weather_docs.rejects(classified), "weather_rejects")
+        rows_in_range = weather_docs.hourly_rows(classified).where(
+            weather_docs.hour_in_utc_days("timestamp", first_day, last_day))
+        weather = cut_lineage(weather_docs.latest_values(rows_in_range)
+                              .select(*schemas.WEATHER_COLUMNS))
+    finally:
+        classified.unpersist()
     if weather.isEmpty():
         raise feeds.NoReportData("weather_payloads: no well-formed archive document in range")
     rows = tables.replace(weather, "weather")

@@ -10,6 +10,7 @@ partitions when the folder is partitioned by ``report_date``).
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +80,32 @@ def require_rows(df: DataFrame, what: str) -> None:
     """
     if df.isEmpty():
         raise NoReportData(f"{what}: no rows in the requested range")
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of separately read batches, aligned by column name.
+
+    A column missing from one batch becomes NULL there. Batches landed in
+    one folder need none of this: a single scan reads them all.
+    """
+    if not frames:
+        raise ValueError("no batches to union")
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def weather_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched weather documents landed as one JSON file per request, as payload rows.
+
+    Layout: ``<folder>/kind=<archive|forecast>/zone=<zone>/<file>``. Each file
+    becomes one row (whole-text read): ``payload_id`` is a 64-bit hash of the
+    file path, ``fetched_at`` the file's modification time, ``body`` its text.
+    The columns match the ``weather_payloads`` table, so every weather job
+    accepts either source.
+    """
+    docs = spark.read.option("wholetext", True).text(folder)
+    return docs.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
+        F.col("zone").cast("string").alias("zone"),
+        F.col("kind").cast("string").alias("kind"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"))

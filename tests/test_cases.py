@@ -192,3 +192,27 @@ def test_duplicate_rows_treat_nan_and_null_as_equal(spark, tmp_path):
     assert rows(out, "row_count", "distinct_rows", "extra_copies") == [(4, 3, 1)]
     audit = quality.reason_label_audit(spark, src).where(F.col("reason").isNull())
     assert rows(audit, "mapped_to", "row_count", "curtailed_mwh") == [("none", 2, 0.0)]
+
+
+def test_weather_documents_landed_as_files(spark, tmp_path, store):
+    folder = tmp_path / "docs" / "kind=archive" / "zone=Z1"
+    folder.mkdir(parents=True)
+    (folder / "fetch-1.json").write_text(
+        weather_body(["2026-08-08T00:00"], [31.0], [410], [36.0], [0]))
+    # Made-up document cut off in transit.
+    (folder / "fetch-2.json").write_text('{"hourly": {"time": ["2026-08-08T01:00"')
+    docs = feeds.weather_documents(spark, str(tmp_path / "docs"))
+    assert docs.columns == ["payload_id", "zone", "kind", "fetched_at", "body"]
+    out = ingest.build_weather(docs)
+    assert rows(out, "zone", "timestamp", "irradiance_w_m2", "wind_speed_ms") == [
+        ("Z1", ts("2026-08-08 00:00"), 410.0, 10.0)]
+    from gridspill.sources import weather_docs
+    assert rows(weather_docs.rejects(weather_docs.classify(docs)), "reason") == [("not_json",)]
+
+
+def test_union_batches_by_name(spark):
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    b = spark.createDataFrame([("y", 2.0)], "v string, extra double")
+    out = feeds.union_batches([a, b])
+    assert out.columns == ["id", "v", "extra"]
+    assert sorted(rows(out, "v", "extra")) == [("x", None), ("y", 2.0)]
