@@ -382,7 +382,7 @@ def monthly_curtailment_share(spark: SparkSession, source_dir: str,
                     F.try_divide(c, F.when(c + d > 0, c + d)).alias("curtailed_share"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL oracles
 # DuckDB statements over the raw tables, used as test oracles. ``ts`` in the
 # shared CTEs is a naive UTC timestamp; LOCAL turns it into Pacific wall time.
 

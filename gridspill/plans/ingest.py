@@ -253,7 +253,7 @@ def weather_trailing_backfill(spark: SparkSession, source_dir: str, as_of="2026-
     return run_weather_backfill(spark, source_dir, first, last, store).table
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL oracles
 # DuckDB statements over the raw tables registered as views under their own
 # names. They state what the jobs return and serve as test oracles. Instants
 # are handled as naive UTC timestamps so the session time zone never matters.

@@ -148,7 +148,7 @@ def baseline_backtest_monthly(spark: SparkSession, source_dir: str,
                  F.avg(err).alias("bias")))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL oracles
 # DuckDB statements over the raw tables, used as test oracles (default as_of).
 
 _CURT = f"WITH {ingest.CURTAILMENT_HOURLY_CTE}"
