@@ -175,8 +175,8 @@ def split_series(spark: SparkSession, source_dir: str, grain: str = "day",
                         C.share("transmission_mwh", "total_curtailed_mwh")))
 
 
-def history_heatmap(spark: SparkSession, source_dir: str, as_of="2026-06-01", days: int = 90,
-                    tz: str = GRID_TIME_ZONE) -> DataFrame:
+def build_history_heatmap(curt: DataFrame, as_of, days: int = 90,
+                          tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Dense local day by hour grid of curtailed energy per region for the days before as_of.
 
     Every region with curtailment gets days x 24 cells; a cell with no hour
@@ -185,7 +185,6 @@ def history_heatmap(spark: SparkSession, source_dir: str, as_of="2026-06-01", da
     """
     as_of = C.as_date(as_of)
     first, last = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
-    curt = inputs.curtailment(spark, source_dir)
     regions = curt.select("region").distinct()
     # A day-wide margin keeps the scan pruned; the local-date test is exact.
     near = curt.where((F.col("timestamp") >= F.lit(first - dt.timedelta(days=1)))
@@ -199,6 +198,13 @@ def history_heatmap(spark: SparkSession, source_dir: str, as_of="2026-06-01", da
         "region", "day", F.col("hour").cast("int").alias("hour"), "curtailed_mwh")
 
 
+def history_heatmap(spark: SparkSession, source_dir: str, as_of="2026-06-01", days: int = 90,
+                    tz: str = GRID_TIME_ZONE) -> DataFrame:
+    """Dense local day by hour grid of curtailed energy per region over the days before as_of."""
+    return build_history_heatmap(inputs.curtailment(spark, source_dir, materialize=True),
+                                 as_of, days, tz)
+
+
 def hourly_curtailment_profile(spark: SparkSession, source_dir: str,
                                tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Average curtailment by local hour of day, per region and local month."""

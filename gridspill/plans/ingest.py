@@ -65,10 +65,18 @@ def build_system_curtailment(report: DataFrame, region: str = SYSTEM_REGION) ->
                     "region"))
 
 
-def build_generation_load(fuel: DataFrame, load: DataFrame) -> DataFrame:
-    """Hourly means of solar, wind and demand per region, gap-filled per feed, then joined."""
+def build_generation_load(fuel: DataFrame, load: DataFrame,
+                          materialize: bool = True) -> DataFrame:
+    """Hourly means of solar, wind and demand per region, gap-filled per feed, then joined.
+
+    Each feed's hourly means are read twice (for its span and for its
+    values). With ``materialize`` they are checkpointed once, so the raw
+    5-minute samples are scanned and averaged once per feed.
+    """
     fuel_h = hourly.hourly_means(fuel, ["region"], {"solar_mwh": "solar", "wind_mwh": "wind"})
     load_h = hourly.hourly_means(load, ["region"], {"demand_mwh": "load_mw"})
+    if materialize:
+        fuel_h, load_h = cut_lineage(fuel_h), cut_lineage(load_h)
     return hourly.fill_and_join(fuel_h, load_h, ["region"]).select(
         *schemas.GENERATION_LOAD_COLUMNS)
 

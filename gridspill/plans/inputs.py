@@ -2,7 +2,8 @@
 
 Analysis jobs start from these rather than from stored tables, so each job
 is one optimisable plan from the raw scans (filters and column pruning reach
-the Parquet readers).
+the Parquet readers). A job that reads an hourly table in several branches
+materialises it once in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,13 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspill.plans import ingest
 from gridspill.session import pin_utc
 from gridspill.sources import feeds
+from gridspill.sources.store import cut_lineage
 
 
-def curtailment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly curtailment per region over all report days."""
+def curtailment(spark: SparkSession, source_dir: str, materialize: bool = False) -> DataFrame:
+    """Hourly curtailment per region over all report days.
+
+    Jobs that read the hourly table more than once (self-joins, a region list
+    plus values) pass ``materialize``: the small hourly result is then
+    checkpointed once instead of re-aggregating the raw reports per branch.
+    """
     pin_utc(spark)
-    return ingest.build_curtailment(feeds.curtailment_report(spark, source_dir),
-                                    feeds.grid_zones(spark, source_dir))
+    hourly = ingest.build_curtailment(feeds.curtailment_report(spark, source_dir),
+                                      feeds.grid_zones(spark, source_dir))
+    return cut_lineage(hourly) if materialize else hourly
 
 
 def generation_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,13 +73,13 @@ def build_baseline_forecast(curt: DataFrame, as_of) -> DataFrame:
 
 def baseline_forecast_48h(spark: SparkSession, source_dir: str, as_of="2026-05-31") -> DataFrame:
     """Naive 48-hour curtailment forecast per region from as_of 00:00 UTC."""
-    return build_baseline_forecast(inputs.curtailment(spark, source_dir), as_of)
+    return build_baseline_forecast(inputs.curtailment(spark, source_dir, materialize=True),
+                                   as_of)
 
 
-def root_cause_future(spark: SparkSession, source_dir: str, as_of="2026-05-31",
-                      tz: str = GRID_TIME_ZONE) -> DataFrame:
-    """Likely root cause of each forecast hour from the trailing week at the same local hour."""
-    curt = inputs.curtailment(spark, source_dir)
+def build_root_cause_future(curt: DataFrame, as_of, tz: str = GRID_TIME_ZONE) -> DataFrame:
+    """Root cause of each of the 48 hours from as_of, from the trailing week's split
+    at the same local hour (NULL when that hour saw no curtailment)."""
     start = F.lit(issue_start(as_of)).cast("timestamp")
     week = curt.where((F.col("timestamp") >= start - C.hours(24 * 7))
                       & (F.col("timestamp") < start))
@@ -93,6 +93,13 @@ def root_cause_future(spark: SparkSession, source_dir: str, as_of="2026-05-31",
                     s.alias("transmission_share"))
 
 
+def root_cause_future(spark: SparkSession, source_dir: str, as_of="2026-05-31",
+                      tz: str = GRID_TIME_ZONE) -> DataFrame:
+    """Likely root cause of each forecast hour from the trailing week at the same local hour."""
+    return build_root_cause_future(inputs.curtailment(spark, source_dir, materialize=True),
+                                   as_of, tz)
+
+
 def build_charge_window(forecast: DataFrame, value: str = "forecast_mwh") -> DataFrame:
     """Per region, the charging window around the forecast peak, with a short action card."""
     w = timeseries.peak_window(forecast, ["region"], value)
@@ -139,7 +146,7 @@ def build_impact(windows: DataFrame, home_kwh_per_day: float, ev_kwh_per_charge:
 def baseline_backtest_monthly(spark: SparkSession, source_dir: str,
                               tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Accuracy of the yesterday-same-hour predictor per region and local month."""
-    curt = inputs.curtailment(spark, source_dir)
+    curt = inputs.curtailment(spark, source_dir, materialize=True)
     lagged = features.with_lag_24h(curt.select("region", "timestamp", "total_curtailed_mwh"),
                                    curt).where(F.col("curtailed_lag_24h").isNotNull())
     err = F.col("curtailed_lag_24h") - F.col("total_curtailed_mwh")

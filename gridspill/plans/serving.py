@@ -67,7 +67,8 @@ def forecast_accuracy_tracking(spark: SparkSession, source_dir: str) -> DataFram
     pin_utc(spark)
     issues = issued_forecast_days(feeds.weather_payloads(spark, source_dir),
                                   inputs.zones(spark, source_dir))
-    return build_accuracy_tracking(inputs.curtailment(spark, source_dir), issues)
+    return build_accuracy_tracking(inputs.curtailment(spark, source_dir, materialize=True),
+                                   issues)
 
 
 def forecast_serving_bundle(spark: SparkSession, source_dir: str, as_of="2026-05-31",
@@ -79,14 +80,14 @@ def forecast_serving_bundle(spark: SparkSession, source_dir: str, as_of="2026-05
     """
     pin_utc(spark)
     as_of_day = C.as_date(as_of)
-    curt = inputs.curtailment(spark, source_dir)
+    curt = inputs.curtailment(spark, source_dir, materialize=True)
     model = forecast.load_or_train(spark, source_dir, store)
     fc = forecast.build_forecast(model, curt, inputs.generation_load(spark, source_dir),
                                  inputs.weather_forecast(spark, source_dir),
                                  inputs.zones(spark, source_dir),
                                  feeds.plants(spark, source_dir), as_of_day, tz)
     fc = fc.withColumn("forecast_mwh", F.coalesce("forecast_mwh", "baseline_mwh"))
-    cause = insights.root_cause_future(spark, source_dir, as_of_day, tz)
+    cause = insights.build_root_cause_future(curt, as_of_day, tz)
     hours = (fc.join(cause, ["region", "timestamp"], "left")
              .groupBy("region")
              .agg(F.array_sort(F.collect_list(F.struct(
@@ -95,7 +96,7 @@ def forecast_serving_bundle(spark: SparkSession, source_dir: str, as_of="2026-05
     card = insights.build_charge_window(fc.select("region", "timestamp", "forecast_mwh"))
     card = card.select("region", F.struct("window_start", "window_end", "free_mwh", "headline",
                                           "next_step").alias("action"))
-    heat = (analysis.history_heatmap(spark, source_dir, as_of_day, HEATMAP_DAYS, tz)
+    heat = (analysis.build_history_heatmap(curt, as_of_day, HEATMAP_DAYS, tz)
             .groupBy("region")
             .agg(F.array_sort(F.collect_list(F.struct("day", "hour", "curtailed_mwh")))
                  .alias("heatmap")))
