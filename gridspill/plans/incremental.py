@@ -207,3 +207,19 @@ def read_table_ordered(spark: SparkSession, source_dir: str, store: str | None =
     """Rebuild the curtailment table from all report days, then read it back in time order."""
     ingest.run_curtailment_backfill(spark, source_dir, store=store)
     return TableStore(spark, store, source_dir).read_ordered("curtailment", then_by=["region"])
+
+
+# --------------------------------------------------------------------------- SQL oracles
+
+CURTAILMENT_DAILY_APPEND_SQL = """
+SELECT r.report_date, z.region, timezone('UTC', r.interval_start) AS timestamp,
+  coalesce(sum(CASE WHEN NOT isnan(r.curtailment_mwh) THEN r.curtailment_mwh END), 0.0)
+    AS total_curtailed_mwh,
+  coalesce(sum(CASE WHEN lower(r.curtailment_reason) = 'local' AND NOT isnan(r.curtailment_mwh)
+    THEN r.curtailment_mwh END), 0.0) AS transmission_mwh,
+  coalesce(sum(CASE WHEN lower(r.curtailment_reason) = 'system' AND NOT isnan(r.curtailment_mwh)
+    THEN r.curtailment_mwh END), 0.0) AS oversupply_mwh
+FROM curtailment_report r JOIN grid_zones z ON r.zone = z.zone
+WHERE r.interval_start IS NOT NULL
+GROUP BY r.report_date, z.region, r.interval_start
+"""
