@@ -216,3 +216,15 @@ def test_union_batches_by_name(spark):
     out = feeds.union_batches([a, b])
     assert out.columns == ["id", "v", "extra"]
     assert sorted(rows(out, "v", "extra")) == [("x", None), ("y", 2.0)]
+
+
+def test_command_line_backfill(spark, tmp_path, capsys):
+    from gridspill.__main__ import main
+    src = write_source(spark, str(tmp_path / "src"), {
+        "grid_zones": zones_rows(),
+        "curtailment_report": [report_row("2026-07-15 19:00", "Local", 1.0)],
+        "fuel_mix": [fuel_row("2026-07-15 19:00", 1.0, 2.0)],
+        "system_load": [load_row("2026-07-15 19:00", 3.0)]})
+    assert main(["grid-backfill", "--source", src, "--as-of", "2026-07-16", "--days", "0",
+                 "--store", str(tmp_path / "store")]) == 0
+    assert "curtailment 1 rows" in capsys.readouterr().out
