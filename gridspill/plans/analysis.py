@@ -175,6 +175,48 @@ def split_series(spark: SparkSession, source_dir: str, grain: str = "day",
                         C.share("transmission_mwh", "total_curtailed_mwh")))
 
 
+def curtailment_weekly_trend(spark: SparkSession, source_dir: str,
+                             tz: str = GRID_TIME_ZONE) -> DataFrame:
+    """Week-over-week change of curtailed energy per region (Monday-based local weeks).
+
+    ``prev_total_mwh`` is the region's total of the week before (NULL when
+    that week has no rows); ``change_pct`` is NULL when the previous total is
+    0 or absent. The comparison is an equi-join on (region, week - 7 days).
+    """
+    weekly = split_series(spark, source_dir, "week", tz).drop("transmission_share")
+    prev = weekly.select("region",
+                         F.date_add("period_start", 7).alias("period_start"),
+                         F.col("total_curtailed_mwh").alias("prev_total_mwh"))
+    change = F.col("total_curtailed_mwh") - F.col("prev_total_mwh")
+    return (weekly.join(prev, ["region", "period_start"], "left")
+            .select("region", F.col("period_start").alias("week_start"), "total_curtailed_mwh",
+                    "transmission_mwh", "oversupply_mwh", "prev_total_mwh",
+                    change.alias("change_mwh"),
+                    C.share(change, "prev_total_mwh").alias("change_pct")))
+
+
+def zone_weather_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone, how many curtailed hours have the zone's own archived weather.
+
+    Hours without weather fall out of every zone-weather join, so this shows
+    how much of each zone's curtailment the weather analyses can see.
+    """
+    pin_utc(spark)
+    curt = ingest.build_zone_curtailment(feeds.curtailment_report(spark, source_dir))
+    wx = inputs.weather(spark, source_dir).select("zone", "timestamp",
+                                                  F.lit(True).alias("has_weather"))
+    j = curt.select("zone", "timestamp", "total_curtailed_mwh").join(
+        wx, ["zone", "timestamp"], "left")
+    covered = F.col("has_weather").isNotNull()
+    agg = j.groupBy("zone").agg(
+        F.count(F.lit(1)).alias("curtailment_hours"),
+        F.count_if(covered).alias("weather_hours"),
+        F.count_if(~covered).alias("missing_weather_hours"),
+        F.coalesce(F.sum(F.when(~covered, F.col("total_curtailed_mwh"))), F.lit(0.0))
+        .alias("unseen_curtailed_mwh"))
+    return agg.withColumn("coverage", C.share("weather_hours", "curtailment_hours"))
+
+
 def build_history_heatmap(curt: DataFrame, as_of, days: int = 90,
                           tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Dense local day by hour grid of curtailed energy per region for the days before as_of.
@@ -625,3 +667,31 @@ SELECT coalesce(cm.region, gm.region) AS region, coalesce(cm.month, gm.month) AS
        THEN coalesce(c, 0.0) / (coalesce(c, 0.0) + coalesce(d, 0.0)) END AS curtailed_share
 FROM cm FULL OUTER JOIN gm ON cm.region = gm.region AND cm.month = gm.month
 """
+
+CURTAILMENT_WEEKLY_TREND_SQL = f"""
+WITH {CURT},
+w AS (SELECT region, CAST(date_trunc('week', {LOCAL}) AS DATE) AS week_start,
+        sum(total_curtailed_mwh) AS total_curtailed_mwh, sum(transmission_mwh) AS transmission_mwh,
+        sum(oversupply_mwh) AS oversupply_mwh
+      FROM curt GROUP BY ALL)
+SELECT a.region, a.week_start, a.total_curtailed_mwh, a.transmission_mwh, a.oversupply_mwh,
+  b.total_curtailed_mwh AS prev_total_mwh, a.total_curtailed_mwh - b.total_curtailed_mwh AS change_mwh,
+  CASE WHEN b.total_curtailed_mwh <> 0
+       THEN (a.total_curtailed_mwh - b.total_curtailed_mwh) / b.total_curtailed_mwh END AS change_pct
+FROM w a LEFT JOIN w b ON a.region = b.region AND b.week_start = a.week_start - INTERVAL 7 DAY
+"""
+
+ZONE_WEATHER_COVERAGE_SQL = f"""
+WITH zc AS (
+  SELECT zone, timezone('UTC', interval_start) AS ts,
+    coalesce(sum(CASE WHEN NOT isnan(curtailment_mwh) THEN curtailment_mwh END), 0.0) AS total
+  FROM curtailment_report WHERE interval_start IS NOT NULL GROUP BY zone, interval_start),
+{WX}
+SELECT zc.zone, CAST(count(*) AS BIGINT) AS curtailment_hours,
+  CAST(count(wx.ts) AS BIGINT) AS weather_hours,
+  CAST(count(*) - count(wx.ts) AS BIGINT) AS missing_weather_hours,
+  coalesce(sum(CASE WHEN wx.ts IS NULL THEN zc.total END), 0.0) AS unseen_curtailed_mwh,
+  count(wx.ts) / count(*) AS coverage
+FROM zc LEFT JOIN wx ON zc.zone = wx.zone AND zc.ts = wx.ts
+GROUP BY zc.zone
+"""
