@@ -69,3 +69,35 @@ def test_stream_restart_matches_backfill(spark, tmp_path, store):
     live = streaming.live_store(spark, store).read("curtailment").drop("day")
     backfill = ingest.curtailment_backfill(spark, src, store=store)
     assert _sorted(live.select(*backfill.columns)) == _sorted(backfill)
+
+
+def _weather_rows():
+    from tests.helpers import payload_row, weather_body
+    old = weather_body(["2026-08-08T00:00", "2026-08-08T01:00"], [20.0, 21.0], [100, 110],
+                       [3.6, 7.2], [10, 20])
+    new = weather_body(["2026-08-08T01:00"], [25.0], [150], [10.8], [40])
+    # Made-up document cut off in transit.
+    bad = '{"hourly": {"time": ["2026-08-08T02:00"'
+    return [payload_row(2, new, "2026-08-20 05:00"), payload_row(3, bad, "2026-08-20 06:00"),
+            payload_row(1, old, "2026-08-09 05:00"), payload_row(1, old, "2026-08-09 05:00")]
+
+
+def test_weather_stream_and_merge_restart(spark, tmp_path, store):
+    rows = _weather_rows()
+    src = write_source(spark, str(tmp_path / "src"), {"weather_payloads": rows})
+    docs = spark.read.parquet(f"{src}/weather_payloads.parquet")
+    landing = f"{tmp_path}/landing/weather_payloads"
+    # The newer revision lands first; the older one arrives in a later batch.
+    for batch in ([2, 3], [1]):
+        docs.where(docs.payload_id.isin(batch)).coalesce(1).write.mode("append").parquet(landing)
+        q = streaming.start_weather_stream(spark, landing, store=store)
+        q.awaitTermination()
+        assert q.exception() is None
+    live = streaming.live_store(spark, store)
+    backfill = ingest.weather_history_backfill(spark, src, store=store)
+    cols = backfill.columns
+    assert _sorted(live.read("weather").select(*cols)) == _sorted(backfill)
+    assert live.count("weather_quarantine") == 1
+    merged = incremental.weather_upsert_merge(spark, src, store=str(tmp_path / "batch"))
+    again = incremental.weather_upsert_merge(spark, src, store=str(tmp_path / "batch"))
+    assert _sorted(merged) == _sorted(backfill) == _sorted(again)
