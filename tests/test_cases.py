@@ -228,3 +228,23 @@ def test_command_line_backfill(spark, tmp_path, capsys):
     assert main(["grid-backfill", "--source", src, "--as-of", "2026-07-16", "--days", "0",
                  "--store", str(tmp_path / "store")]) == 0
     assert "curtailment 1 rows" in capsys.readouterr().out
+
+
+def test_partitioned_landing_folder_prunes_report_days(spark, tmp_path, store):
+    rows_in = [report_row("2026-07-14 19:00", "Local", 1.0, day="2026-07-14"),
+               report_row("2026-07-15 19:00", "System", 2.0, day="2026-07-15"),
+               report_row("2026-07-16 19:00", "Local", 4.0, day="2026-07-16")]
+    flat = write_source(spark, str(tmp_path / "flat"), {"grid_zones": zones_rows(),
+                                                        "curtailment_report": rows_in})
+    landed = str(tmp_path / "landed")
+    spark.read.parquet(f"{flat}/curtailment_report.parquet").write.partitionBy(
+        "report_date").parquet(f"{landed}/curtailment_report.parquet")
+    spark.read.parquet(f"{flat}/grid_zones.parquet").write.parquet(f"{landed}/grid_zones.parquet")
+    scan = feeds.curtailment_report(spark, landed, "2026-07-15", "2026-07-16")
+    assert "PartitionFilters: [isnotnull(report_date" in \
+        scan._jdf.queryExecution().executedPlan().toString()
+    a = rows(ingest.curtailment_backfill(spark, landed, "2026-07-15", "2026-07-16", store=store),
+             "timestamp", "total_curtailed_mwh")
+    b = rows(ingest.curtailment_backfill(spark, flat, "2026-07-15", "2026-07-16", store=store),
+             "timestamp", "total_curtailed_mwh")
+    assert a == b and len(a) == 2
