@@ -4,9 +4,9 @@
   on (keys, timestamp - N h). It shuffles on key and hour, so it spreads over
   the whole cluster however long a series is, and a missing hour yields NULL
   instead of shifting the lag by a row.
-- ``rolling_mean``: mean over an elapsed-time range frame. A window frame
-  needs the series of one key in time order; that group is bounded by the
-  span of the hourly table (8,784 rows a year), not by the raw data volume.
+- ``rolling_mean``: mean over an elapsed-time range frame, computed in
+  (key, time bucket) partitions with the neighbouring rows copied in, so the
+  work spreads over time as well as keys.
 - ``runs``: maximal runs of rows exactly one hour apart (gaps and islands).
 """
 
@@ -40,10 +40,29 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], value: str, out: str,
 
     Both ends are included and measured in elapsed seconds; absent hours are
     simply not in the mean. NULL when no row falls in the frame.
+
+    The window is partitioned by key and time bucket, not by key alone, so a
+    long history never lands in one task. Buckets span four frame widths;
+    each source row is copied into the (at most two) buckets whose rows can
+    reach it, so every frame finds all of its rows inside its own bucket.
     """
-    w = (Window.partitionBy(*keys).orderBy(F.unix_seconds(ts))
-         .rangeBetween(-first_back_h * HOUR_S, -last_back_h * HOUR_S))
-    return df.withColumn(out, F.avg(value).over(w))
+    width_s = 4 * max(first_back_h, 1) * HOUR_S
+    lo_s, hi_s = last_back_h * HOUR_S, first_back_h * HOUR_S
+    epoch = F.unix_seconds(F.col(ts))
+    bucket = F.floor(epoch / F.lit(width_s))
+    targets = df.withColumns({"_roll_bucket": bucket, "_roll_value": F.lit(None).cast("double"),
+                              "_roll_target": F.lit(True)})
+    # A source at s serves targets in [s + lo, s + hi]: the buckets of those two ends.
+    first_b = F.floor((epoch + F.lit(lo_s)) / F.lit(width_s))
+    last_b = F.floor((epoch + F.lit(hi_s)) / F.lit(width_s))
+    sources = df.select(*keys, ts, F.col(value).cast("double").alias("_roll_value"),
+                        F.explode(F.sequence(first_b, last_b)).alias("_roll_bucket"),
+                        F.lit(False).alias("_roll_target"))
+    both = targets.unionByName(sources, allowMissingColumns=True)
+    w = (Window.partitionBy(*keys, "_roll_bucket").orderBy(F.unix_seconds(ts))
+         .rangeBetween(-hi_s, -lo_s))
+    return (both.withColumn(out, F.avg("_roll_value").over(w))
+            .where("_roll_target").drop("_roll_bucket", "_roll_value", "_roll_target"))
 
 
 def run_id(keys: Sequence[str], member: Column, ts: str = "timestamp") -> Column:
