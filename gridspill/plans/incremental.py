@@ -28,7 +28,8 @@ from gridspill.operators.joins import small_side
 from gridspill.plans import ingest
 from gridspill.session import pin_utc
 from gridspill.sources import feeds, weather_docs
-from gridspill.sources.store import TableStore, cut_lineage, done_keys, upsert
+from gridspill.sources.store import (TableStore, cut_lineage, done_keys, touched_partitions,
+                                     upsert)
 
 log = logging.getLogger("gridspill")
 
@@ -167,8 +168,8 @@ def merge_weather_documents(tables: TableStore, payloads: DataFrame, table: str
     finally:
         classified.unpersist()
     if tables.exists(table):
-        current = tables.read(table).join(
-            candidates.select("day").distinct(), "day", "left_semi")
+        current = tables.read(table).where(
+            F.col("day").isin(touched_partitions(candidates, "day")))
         both = current.unionByName(candidates.select(*current.columns))
         v = F.struct("fetched_at", "payload_id", *schemas.WEATHER_VALUE_COLUMNS)
         candidates = (both.groupBy("zone", "timestamp", "day").agg(F.max(v).alias("v"))

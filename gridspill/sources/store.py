@@ -130,13 +130,21 @@ def upsert(tables: TableStore, updates: DataFrame, name: str, keys: Sequence[str
     if not tables.exists(name):
         return tables.write_partitions(updates, name, [partition_by])
     current = tables.read(name)
-    touched = updates.select(partition_by).distinct()
-    kept = (current.join(touched, partition_by, "left_semi")
+    kept = (current.where(F.col(partition_by).isin(touched_partitions(updates, partition_by)))
             .join(updates.select(*keys), list(keys), "left_anti"))
     merged = cut_lineage(kept.unionByName(updates.select(*current.columns)))
     return tables.write_partitions(merged, name, [partition_by])
 
 
+def touched_partitions(updates: DataFrame, partition_by: str) -> list:
+    """The distinct partition values of a batch (one per UTC day it touches).
+
+    As a literal list they prune the stored table's partition folders before
+    any file is read.
+    """
+    return [r[0] for r in updates.select(partition_by).distinct().collect()]
+
+
 def done_keys(tables: TableStore, log_name: str, column: str) -> DataFrame | None:
     """Keys already recorded in a job's progress log, or None when there is none."""
     if not tables.exists(log_name):
