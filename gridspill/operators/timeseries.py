@@ -7,7 +7,8 @@
 - ``rolling_mean``: mean over an elapsed-time range frame, computed in
   (key, time bucket) partitions with the neighbouring rows copied in, so the
   work spreads over time as well as keys.
-- ``runs``: maximal runs of rows exactly one hour apart (gaps and islands).
+- ``runs``: maximal runs of rows exactly one hour apart (gaps and islands),
+  found with an equi-join and a two-level scan over bounded time buckets.
 """
 
 from __future__ import annotations
@@ -77,17 +78,42 @@ def run_id(keys: Sequence[str], member: Column, ts: str = "timestamp") -> Column
     return F.when(member, rid)
 
 
+# Time bucket of the run scan: a month of hours per window partition.
+RUN_BUCKET_H = 24 * 31
+
+
 def runs(df: DataFrame, keys: Sequence[str], member: Column, value: str,
          ts: str = "timestamp") -> DataFrame:
-    """Maximal runs of member rows one elapsed hour apart, with length, energy and peak."""
-    marked = df.withColumn("_run", run_id(keys, member, ts)).where(F.col("_run").isNotNull())
-    return (marked.groupBy(*keys, "_run")
-            .agg(F.min(ts).alias("run_start"),
-                 (F.max(ts) + C.hours(1)).alias("run_end"),
+    """Maximal runs of member rows one elapsed hour apart, with length, energy and peak.
+
+    A member row starts a run when the same key has no member row exactly one
+    hour earlier (an equi-join). Each row's run is the latest start at or
+    before it: a running maximum taken inside month-long time buckets, with
+    the last start of earlier buckets carried in from a window over the
+    per-bucket summaries. No window ever spans a key's whole history.
+    """
+    members = df.where(member).select(*keys, ts, value)
+    before = members.select(*keys, (F.col(ts) + C.hours(1)).alias(ts),
+                            F.lit(True).alias("_continues"))
+    bucket = F.floor(F.unix_seconds(ts) / F.lit(RUN_BUCKET_H * HOUR_S))
+    marked = (members.join(before, [*keys, ts], "left")
+              .withColumn("_bucket", bucket)
+              .withColumn("_start", F.when(F.col("_continues").isNull(), F.col(ts))))
+    upto_here = (Window.partitionBy(*keys, "_bucket").orderBy(ts)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = marked.withColumn("_local_start", F.max("_start").over(upto_here))
+    earlier = (Window.partitionBy(*keys).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (marked.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_last_start"))
+             .withColumn("_carried", F.max("_last_start").over(earlier))
+             .drop("_last_start"))
+    run_start = F.coalesce("_local_start", "_carried")
+    return (marked.join(carry, [*keys, "_bucket"])
+            .groupBy(*keys, run_start.alias("run_start"))
+            .agg((F.max(ts) + C.hours(1)).alias("run_end"),
                  F.count(F.lit(1)).alias("hours"),
                  F.sum(value).alias("energy"),
-                 F.max(value).alias("peak"))
-            .drop("_run"))
+                 F.max(value).alias("peak")))
 
 
 def peak_window(df: DataFrame, keys: Sequence[str], value: str,

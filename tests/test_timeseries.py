@@ -109,3 +109,17 @@ def test_baseline_forecast_repeats_last_day(spark):
     # Hours 0-23 of as_of come from the day before; hours 24-47 from 48 h earlier.
     assert got[:24] == [float(h) for h in range(24, 48)]
     assert got[24:] == [float(h) for h in range(24, 48)]
+
+
+def test_runs_longer_than_a_time_bucket(spark):
+    # 70 days of positive hours, a one-hour gap, then 5 more hours: two runs,
+    # the first crossing several month-long scan buckets.
+    long_run = {h: 1.0 for h in range(24 * 70)}
+    tail = {h: 2.0 for h in range(24 * 70 + 1, 24 * 70 + 6)}
+    curt = hourly(spark, {**long_run, **tail})
+    out = timeseries.runs(curt, ["region"], F.col("total_curtailed_mwh") > 0,
+                          "total_curtailed_mwh")
+    got = sorted((r["run_start"], r["run_end"], r["hours"], r["energy"]) for r in out.collect())
+    assert got == [(BASE, BASE + dt.timedelta(hours=24 * 70), 24 * 70, 24 * 70 * 1.0),
+                   (BASE + dt.timedelta(hours=24 * 70 + 1), BASE + dt.timedelta(hours=24 * 70 + 6),
+                    5, 10.0)]
