@@ -139,3 +139,28 @@ def peak_window(df: DataFrame, keys: Sequence[str], value: str,
             .agg(F.min(ts).alias("window_start"),
                  (F.max(ts) + C.hours(1)).alias("window_end"),
                  F.sum(value).alias("free_mwh")))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+                bucket: Column) -> DataFrame:
+    """Running total of ``value`` per key in ``order``, rows with equal order included.
+
+    Computed in two levels so no window spans a key's whole history: a
+    running sum inside each (key, bucket), plus the totals of all earlier
+    buckets carried in from a window over the small per-bucket summaries.
+    ``bucket`` must grow with ``order`` (for dates, the year).
+    """
+    marked = df.withColumn("_sum_bucket", bucket)
+    inside = (Window.partitionBy(*keys, "_sum_bucket").orderBy(order)
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = marked.withColumn("_local_sum", F.sum(value).over(inside))
+    earlier = (Window.partitionBy(*keys).orderBy("_sum_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (marked.groupBy(*keys, "_sum_bucket").agg(F.sum(value).alias("_bucket_sum"))
+             .withColumn("_carried", F.sum("_bucket_sum").over(earlier))
+             .drop("_bucket_sum"))
+    total = F.coalesce(F.col("_carried"), F.lit(0).cast(df.schema[value].dataType)) + \
+        F.coalesce(F.col("_local_sum"), F.lit(0).cast(df.schema[value].dataType))
+    return (marked.join(carry, [*keys, "_sum_bucket"])
+            .withColumn(out, total)
+            .drop("_sum_bucket", "_local_sum", "_carried"))

@@ -99,7 +99,8 @@ def capacity_by_day(plants: DataFrame, zones: DataFrame, days: DataFrame,
     before d. Each plant becomes +MW on its online date and -MW on its
     retirement date; a running sum of these changes, taken in date order
     with the requested days mixed in, gives the capacity on every day
-    without pairing plants with days. Sums run in decimal, so additions and
+    without pairing plants with days. The running sum is computed per year
+    with earlier years carried in, and runs in decimal, so additions and
     removals cancel exactly.
     """
     p = plants.where(F.col("online_date").isNotNull() & F.col("nameplate_mw").isNotNull())
@@ -117,12 +118,10 @@ def capacity_by_day(plants: DataFrame, zones: DataFrame, days: DataFrame,
     asked = days.select("region", "day").distinct().withColumn(
         "delta", F.lit(None).cast("decimal(30,6)")).withColumn("asked", F.lit(True))
     timeline = changes.withColumn("asked", F.lit(False)).unionByName(asked)
-    w = Window.partitionBy("region").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
-    running = timeline.withColumn("capacity", F.sum("delta").over(w))
+    running = timeseries.running_sum(timeline, ["region"], "day", "delta", "capacity",
+                                     F.year("day"))
     return (running.where("asked")
-            .select("region", "day",
-                    F.coalesce(F.col("capacity").cast("double"), F.lit(0.0))
-                    .alias("capacity_mwh")))
+            .select("region", "day", F.col("capacity").cast("double").alias("capacity_mwh")))
 
 
 def capacity_join(spark: SparkSession, source_dir: str) -> DataFrame:
