@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.functions import columns as C
+from gridspill.operators import timeseries
 from gridspill.plans import analysis, forecast, inputs, insights
 from gridspill.session import GRID_TIME_ZONE, pin_utc
 from gridspill.sources import feeds, weather_docs
@@ -38,7 +39,8 @@ def build_accuracy_tracking(curt: DataFrame, issues: DataFrame) -> DataFrame:
     For each region and issue day d, hour t of [d, d + 48 h) is forecast from
     history before d (t - 24 h while that is before d, else t - 48 h), then
     compared with the actual total at t. ``mae_to_date`` is the running mean
-    absolute error per region and lead hour over issue days so far.
+    absolute error per region and lead hour over issue days so far (a
+    bucketed running sum, so no window spans the whole history).
     """
     start = F.col("issue_date").cast("timestamp")
     hours = issues.select("region", "issue_date", F.explode(F.sequence(F.lit(0), F.lit(47)))
@@ -53,13 +55,16 @@ def build_accuracy_tracking(curt: DataFrame, issues: DataFrame) -> DataFrame:
     paired = (hours.join(lookup, ["region", "source_ts"])
               .join(actual, ["region", "timestamp"]))
     err = F.col("forecast_mwh") - F.col("actual_mwh")
-    w = (Window.partitionBy("region", "lead_hours").orderBy("issue_date")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return (paired.withColumn("abs_error", F.abs(err))
-            .select("region", "issue_date", F.col("lead_hours").cast("int").alias("lead_hours"),
-                    "timestamp", "forecast_mwh", "actual_mwh", err.alias("error"), "abs_error",
-                    F.avg("abs_error").over(w).alias("mae_to_date"),
-                    F.count(F.lit(1)).over(w).alias("issues_to_date")))
+    scored = paired.withColumns({"error": err, "abs_error": F.abs(err), "_one": F.lit(1)})
+    keys = ["region", "lead_hours"]
+    year = F.year("issue_date")
+    scored = timeseries.running_sum(scored, keys, "issue_date", "abs_error", "_err_to_date", year)
+    scored = timeseries.running_sum(scored, keys, "issue_date", "_one", "issues_to_date", year)
+    return scored.select(
+        "region", "issue_date", F.col("lead_hours").cast("int").alias("lead_hours"), "timestamp",
+        "forecast_mwh", "actual_mwh", "error", "abs_error",
+        (F.col("_err_to_date") / F.col("issues_to_date")).alias("mae_to_date"),
+        F.col("issues_to_date").cast("long").alias("issues_to_date"))
 
 
 def forecast_accuracy_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
