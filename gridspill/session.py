@@ -12,7 +12,9 @@ SESSION_TIME_ZONE = "UTC"
 # Local calendar of the grid operator, used by every local-day or local-hour field.
 GRID_TIME_ZONE = "America/Los_Angeles"
 
-STORE_SUBDIR = "gridspill"
+# Folder of the table store under the shared checkpoint folder. The version
+# changes whenever the stored layout does, so older state is never resumed.
+STORE_SUBDIR = "gridspill/store-v1"
 
 
 def build_session(app_name: str = "gridspill", master: str | None = None,
@@ -33,6 +35,8 @@ def build_session(app_name: str = "gridspill", master: str | None = None,
         # Stream state (one entry per region-hour) lives in RocksDB, off the heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Remove checkpoint files of DataFrames that are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     settings.update(conf or {})
