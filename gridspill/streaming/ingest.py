@@ -32,6 +32,8 @@ from gridspill.sources import feeds
 from gridspill.sources.store import TableStore, cut_lineage, upsert
 
 LIVE_SUBDIR = "live"
+# Files per micro-batch: bounds each batch while a backlog drains in few batches.
+FILES_PER_TRIGGER = 1000
 
 
 def live_store(spark: SparkSession, store: str | None = None,
@@ -84,7 +86,7 @@ def _start(stream: DataFrame, sink, checkpoint: str, once: bool, mode: str = "up
 
 def start_curtailment_stream(spark: SparkSession, report_path: str, zones: DataFrame,
                              store: str | None = None, table: str = "curtailment",
-                             files_per_trigger: int | None = 1, once: bool = True,
+                             files_per_trigger: int | None = FILES_PER_TRIGGER, once: bool = True,
                              source_dir: str | None = None) -> StreamingQuery:
     """Stream report files into hourly per-region sums upserted into ``table``."""
     pin_utc(spark)
@@ -96,7 +98,8 @@ def start_curtailment_stream(spark: SparkSession, report_path: str, zones: DataF
 
 
 def start_generation_streams(spark: SparkSession, fuel_path: str, load_path: str,
-                             store: str | None = None, files_per_trigger: int | None = 1,
+                             store: str | None = None,
+                             files_per_trigger: int | None = FILES_PER_TRIGGER,
                              once: bool = True, source_dir: str | None = None
                              ) -> list[StreamingQuery]:
     """Stream fuel-mix and load samples into two running hourly-mean tables."""
@@ -115,7 +118,7 @@ def start_generation_streams(spark: SparkSession, fuel_path: str, load_path: str
 
 
 def start_weather_stream(spark: SparkSession, payloads_path: str, store: str | None = None,
-                         files_per_trigger: int | None = 1, once: bool = True,
+                         files_per_trigger: int | None = FILES_PER_TRIGGER, once: bool = True,
                          source_dir: str | None = None) -> StreamingQuery:
     """Stream fetched documents; quarantine bad ones and merge the rest by version."""
     pin_utc(spark)
