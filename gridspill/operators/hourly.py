@@ -71,8 +71,10 @@ def fill_and_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     built directly as one spine, and both sides are left-joined onto it, so
     empty hours carry NULLs.
     """
-    lspan = hour_span(left, keys).withColumnsRenamed({"first_hour": "l_first", "last_hour": "l_last"})
-    rspan = hour_span(right, keys).withColumnsRenamed({"first_hour": "r_first", "last_hour": "r_last"})
+    lspan = hour_span(left, keys).withColumnsRenamed(
+        {"first_hour": "l_first", "last_hour": "l_last"})
+    rspan = hour_span(right, keys).withColumnsRenamed(
+        {"first_hour": "r_first", "last_hour": "r_last"})
     overlap = (lspan.join(rspan, list(keys))
                .select(*keys, F.greatest("l_first", "r_first").alias("first_hour"),
                        F.least("l_last", "r_last").alias("last_hour")))
