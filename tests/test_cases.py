@@ -248,3 +248,35 @@ def test_partitioned_landing_folder_prunes_report_days(spark, tmp_path, store):
     b = rows(ingest.curtailment_backfill(spark, flat, "2026-07-15", "2026-07-16", store=store),
              "timestamp", "total_curtailed_mwh")
     assert a == b and len(a) == 2
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    from gridspill.operators.joins import small_side
+    dim = spark.range(10).withColumnRenamed("id", "k")
+    facts = spark.range(1000).select((F.col("id") % 10).alias("k"))
+    hinted = facts.join(small_side(dim, max_rows=10), "k")
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    # Past the bound no hint is added; with automatic broadcasting off the join shuffles.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = facts.join(small_side(dim, max_rows=5), "k")
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_upsert_reads_only_touched_days(spark, store):
+    from gridspill.sources.store import upsert
+    tables = TableStore(spark, store)
+    rows_in = [(f"R{i % 2}", dt.datetime(2026, 7, 1 + i, 12), float(i), dt.date(2026, 7, 1 + i))
+               for i in range(5)]
+    schema = "region string, timestamp timestamp, v double, day date"
+    upsert(tables, spark.createDataFrame(rows_in, schema), "t", ["region", "timestamp"], "day")
+    update = spark.createDataFrame([("R0", dt.datetime(2026, 7, 3, 12), 99.0,
+                                     dt.date(2026, 7, 3))], schema)
+    current = tables.read("t").where(F.col("day").isin([dt.date(2026, 7, 3)]))
+    assert "PartitionFilters: [isnotnull(day" in \
+        current._jdf.queryExecution().executedPlan().toString()
+    assert upsert(tables, update, "t", ["region", "timestamp"], "day") == 5
+    got = {(r["region"], r["day"]): r["v"] for r in tables.read("t").collect()}
+    assert got[("R0", dt.date(2026, 7, 3))] == 99.0 and got[("R1", dt.date(2026, 7, 2))] == 1.0
