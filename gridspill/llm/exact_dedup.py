@@ -26,13 +26,14 @@ EDGE_CHARS = 48
 
 
 def give_names(rows: DataFrame, content: list[str]) -> DataFrame:
-    """Replace ``content`` by ``name``, one integer per distinct value, in sort order.
+    """Replace ``content`` by ``name``, one integer per distinct value.
 
     Distinct values are combined in each map task first, so a block that a
-    third of all documents share costs a row per task. The result is
-    checkpointed: names hold only within the run that gave them.
+    third of all documents share costs a row per task. Each partition of them is
+    sorted and numbered in a range of its own. The result is checkpointed: names
+    hold only within the run that gave them.
     """
-    names = (rows.select(*content).distinct().orderBy(*content)
+    names = (rows.select(*content).distinct().sortWithinPartitions(*content)
              .withColumn("name", F.monotonically_increasing_id()))
     return cut_lineage(rows.join(names, content).drop(*content))
 
