@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from gridspill.llm.shipping import ship_code
-from gridspill.llm.words import (PRE_TOKEN, WordMemory, byte_symbols, default_tokenizer, parse,
+from gridspill.llm.words import (PRE_TOKEN, WordIds, byte_symbols, default_tokenizer, parse,
                                  read_rules, words_are_independent)
 
 WINDOW = 1024
@@ -56,10 +56,10 @@ def word_encoder(rules: dict):
     ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocab.items() if token not in special}
     library = tiktoken.Encoding("rules", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [array("I", library.encode(w, allowed_special="all")
-                      if any(s in w for s in special) else library.encode_ordinary(w)).tobytes()
-                for w in words]
+    def encode(word: str) -> bytes:
+        if any(s in word for s in special):
+            return array("I", library.encode(word, allowed_special="all")).tobytes()
+        return array("I", library.encode_ordinary(word)).tobytes()
 
     return encode
 
@@ -73,8 +73,8 @@ def id_encoder(rules: str):
     if key not in _encoders:
         by_word = word_encoder(parse(rules))
         if by_word:
-            memory = WordMemory(by_word)
-            _encoders[key] = lambda texts: [b"".join(ids) for ids in memory.values(texts)]
+            memory = WordIds(by_word)
+            _encoders[key] = lambda texts: list(map(memory.of_text, texts))
         else:
             from tokenizers import Tokenizer
 

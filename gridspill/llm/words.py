@@ -91,5 +91,33 @@ class WordMemory:
                 for first, words in zip(self.encode(firsts), split, strict=True)]
 
 
+class UnusualSpace(Exception):
+    """A space that starts no word."""
+
+
+class WordIds(dict):
+    """The encoded ids of each word met so far; ``encode`` is asked once per word."""
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = MEMORY_WORDS):
+        super().__init__()
+        self.encode, self.limit = encode, limit
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise UnusualSpace
+        ids = self[word] = self.encode(" " + word)
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        if len(self) > self.limit:
+            self.clear()
+        first, *words = text.split(" ")
+        try:
+            return self.encode(first) + b"".join(map(self.__getitem__, words))
+        except UnusualSpace:
+            first, *words = cut(text)
+            return self.encode(first) + b"".join(map(self.__getitem__, words))
+
+
 def parse(rules: str) -> dict:
     return json.loads(rules)
