@@ -15,6 +15,7 @@ of two, which need no padding.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -56,8 +57,10 @@ def word_encoder(rules: dict):
     ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocab.items() if token not in special}
     library = tiktoken.Encoding("rules", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
+    has_special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
+
     def encode(word: str) -> bytes:
-        if any(s in word for s in special):
+        if has_special(word):
             return array("I", library.encode(word, allowed_special="all")).tobytes()
         return array("I", library.encode_ordinary(word)).tobytes()
 
