@@ -34,8 +34,6 @@ STEM = 5
 MAX_LABELLED = 10_000
 # Stems the model keeps at most, those furthest from chance first.
 MAX_STEMS = 20_000
-# Standard errors a stem's log-odds must differ from zero by.
-SIGNIFICANT = 4.0
 # Standard errors taken off a stem's log-odds.
 CAUTION = 2.0
 # Weight of the prior against the counts.
@@ -147,8 +145,8 @@ def chance_decay(kept: pd.DataFrame, n_clean: int) -> float:
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> tuple[float, float]:
     """Slope and intercept of a penalised logistic regression; classes weigh the same."""
-    rows = np.stack([x, np.ones_like(x)], axis=1)
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
+    rows = np.stack([x, np.ones_like(x)], axis=1)
     beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ beta, -30, 30)))
@@ -187,15 +185,17 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     counts = cut_lineage(sample.mapInPandas(count, "stem string, toxic long, clean long")
                          .groupBy("stem").agg(F.sum("toxic").alias("toxic"),
                                               F.sum("clean").alias("clean")))
-    n_toxic, n_clean = counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)),
-                                  F.coalesce(F.sum("clean"), F.lit(0))).first()
+    n_stems, n_toxic, n_clean = counts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0)),
+                                           F.coalesce(F.sum("clean"), F.lit(0))).first()
     if not n_toxic or not n_clean:
         return ToxicityModel(intercept=-30.0)
     # The stems most typical of toxic texts, then those most typical of clean ones.
     gap = F.col("toxic") / n_toxic - F.col("clean") / n_clean
     spread = F.sqrt((F.col("toxic") + F.col("clean")) / (n_toxic + n_clean))
     typical = counts.orderBy(F.desc(F.abs(gap / spread)), "stem").limit(MAX_STEMS).toPandas()
-    kept = log_odds(typical, (n_toxic, n_clean)).query("abs(z) >= @SIGNIFICANT")
+    # Among so many stems, the largest of as many chance values would lie near this.
+    significant = sqrt(2 * log(n_stems))
+    kept = log_odds(typical, (n_toxic, n_clean)).query("abs(z) >= @significant")
     model = ToxicityModel(dict(zip(kept.stem, kept.weight.astype(float), strict=True)),
                           chance_decay(kept, n_clean))
 
