@@ -143,7 +143,7 @@ def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageMode
 
     rows = picked.mapInPandas(mark, "doc_id long, lang string, seen binary").toPandas()
     rows = rows.sort_values(["doc_id", "lang"])
-    bits = np.frombuffer(b"".join(rows.seen), np.uint8).reshape(len(rows), -1)
+    bits = np.frombuffer(b"".join(rows.seen), np.uint8).reshape(len(rows), (1 << BUCKET_BITS) // 8)
     return fit(np.unpackbits(bits, axis=1).astype(np.float32), rows.lang.tolist())
 
 

@@ -49,13 +49,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
          close: float = CLOSE) -> DataFrame:
     """Add ``weight`` to cells with ``tokens``, so that each dimension's sums match its targets.
 
-    Targets of a dimension that no cell can meet are left out of account.
-    Weights sum to about 1.
+    Fitting also ends when a round brings the sums no closer, as happens when
+    targets contradict each other. Weights sum to about 1.
     """
     for name, target in targets.items():
         target = target.withColumnsRenamed({"value": f"{name}_value", "goal": f"{name}_goal"})
         cells = cells.join(target, cells[name].eqNullSafe(target[f"{name}_value"])).drop(f"{name}_value")
     fitted = cut_lineage(cells.withColumn("weight", F.col("tokens").cast("double")))
+    before = float("inf")
     for _ in range(rounds):
         off = F.lit(0.0)
         for name in targets:
@@ -66,8 +67,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
                       .withColumn(f"{name}_off", F.abs(scale - 1)).drop("value", "sum"))
             off = F.greatest(off, F.col(f"{name}_off"))
         fitted = cut_lineage(fitted.withColumn("off", off).drop(*(f"{n}_off" for n in targets)))
-        if (fitted.agg(F.max("off")).first()[0] or 0.0) <= close:
+        now = fitted.agg(F.max("off")).first()[0] or 0.0
+        if now <= close or now > 0.98 * before:
             break
+        before = now
         fitted = fitted.drop("off")
     return fitted.drop("off", *(f"{n}_goal" for n in targets))
 
