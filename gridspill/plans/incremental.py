@@ -119,9 +119,10 @@ def merge_report_days(spark: SparkSession, source_dir: str, store: str | None =
     touched = cut_lineage(arrived.where(F.col("interval_start").isNotNull())
                           .select("region", F.col("interval_start").alias("timestamp"))
                           .distinct())
-    lo, hi = touched.agg(F.min("timestamp"), F.max("timestamp")).first()
+    # As microseconds: a datetime would pass through the host's own time zone.
+    lo, hi = touched.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
     so_far = (report.join(small_side(received), "report_date", "left_semi")
-              .where(F.col("interval_start").between(F.lit(lo), F.lit(hi))))
+              .where(F.col("interval_start").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))))
     recomputed = (ingest.build_curtailment(so_far, zones)
                   .join(touched, ["region", "timestamp"], "left_semi")
                   .withColumn("day", C.utc_date("timestamp")))
@@ -205,8 +206,7 @@ def weather_upsert_merge(spark: SparkSession, source_dir: str, store: str | None
 
 def read_table_ordered(spark: SparkSession, source_dir: str, store: str | None = None
                        ) -> DataFrame:
-    """Rebuild the curtailment table from all report days, then read it back in time order."""
-    ingest.run_curtailment_backfill(spark, source_dir, store=store)
+    """Read the stored curtailment table back in full, in time order; the table isn't changed."""
     return TableStore(spark, store, source_dir).read_ordered("curtailment", then_by=["region"])
 
 

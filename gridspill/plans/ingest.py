@@ -183,10 +183,12 @@ def run_generation_load_backfill(spark: SparkSession, source_dir: str, first_day
     require_rows(fuel, "fuel_mix")
     require_rows(load, "system_load")
     gaps = []
-    for feed_name, df, raw in (("fuel_mix", fuel, "fuel_mix"), ("load", load, "system_load")):
+    # A region that only one of the feeds reports misses every day of the other.
+    regions = (feeds.read_raw(spark, source_dir, "fuel_mix").select(F.col("region").alias("series"))
+               .unionByName(feeds.read_raw(spark, source_dir, "system_load")
+                            .select(F.col("region").alias("series"))).distinct())
+    for feed_name, df in (("fuel_mix", fuel), ("load", load)):
         first, last = report_bounds(df, first_day, last_day)
-        regions = feeds.read_raw(spark, source_dir, raw).select(
-            F.col("region").alias("series")).distinct()
         gaps.append(missing_report_days(df.withColumnRenamed("region", "series"), regions,
                                         feed_name, first, last))
     tables = TableStore(spark, store, source_dir)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspill.functions import columns as C
 from gridspill.operators import timeseries
 from gridspill.plans import features, ingest, inputs
-from gridspill.session import GRID_TIME_ZONE
+from gridspill.session import GRID_TIME_ZONE, pin_utc
+from gridspill.sources import feeds
 
 # Share of transmission-driven energy above which an hour is tagged 'transmission'.
 TRANSMISSION_MAJORITY = 0.5
@@ -37,9 +38,53 @@ def root_cause(spark: SparkSession, source_dir: str) -> DataFrame:
                        cause_type(s).alias("type"), s.alias("transmission_share"))
 
 
+def build_zone_root_cause(zone_hours: DataFrame, zones: DataFrame) -> DataFrame:
+    """Cause of every curtailed zone hour, and whether the zone is its region's bottleneck then.
+
+    The bottleneck is the zone that lost most energy to transmission limits in
+    that hour; ties share it, and an hour without such losses has none.
+    """
+    share = F.col("transmission_mwh") / F.col("total_curtailed_mwh")
+    tagged = zone_hours.where("total_curtailed_mwh > 0").join(
+        zones.select("zone", "region"), "zone", "left").withColumns(
+        {"transmission_share": share, "type": cause_type(share)})
+    worst = F.max("transmission_mwh").over(Window.partitionBy("region", "timestamp"))
+    return tagged.select(
+        "zone", "region", "timestamp", "total_curtailed_mwh", "transmission_mwh", "transmission_share",
+        "type", ((F.col("transmission_mwh") > 0) & (F.col("transmission_mwh") == worst)).alias("bottleneck"))
+
+
+def zone_root_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which zones were limited by transmission, hour by hour, and where the bottleneck was."""
+    pin_utc(spark)
+    return build_zone_root_cause(
+        ingest.build_zone_curtailment(feeds.curtailment_report(spark, source_dir)),
+        inputs.zones(spark, source_dir))
+
+
+def build_transmission_upgrade_rank(zone_hours: DataFrame, zones: DataFrame) -> DataFrame:
+    """Zones by energy lost to transmission limits, with the peak hour an upgrade would have to carry."""
+    lost = zone_hours.where("transmission_mwh > 0").groupBy("zone").agg(
+        F.sum("transmission_mwh").alias("transmission_mwh"), F.count("*").alias("hours"),
+        F.max("transmission_mwh").alias("peak_mwh"))
+    # One row per zone: a dimension's size, not the reports'.
+    ranked = lost.withColumn("rank", F.rank().over(Window.orderBy(F.desc("transmission_mwh"))).cast("int"))
+    return ranked.join(zones.select("zone", "region"), "zone", "left").select(
+        "zone", "region", "transmission_mwh", "hours", "peak_mwh", "rank")
+
+
+def transmission_upgrade_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where transmission upgrades would pay off most."""
+    pin_utc(spark)
+    return build_transmission_upgrade_rank(
+        ingest.build_zone_curtailment(feeds.curtailment_report(spark, source_dir)),
+        inputs.zones(spark, source_dir))
+
+
 def issue_start(as_of) -> dt.datetime:
+    """00:00 UTC of the issue day, with its zone, so the host's own zone plays no part."""
     d = C.as_date(as_of)
-    return dt.datetime(d.year, d.month, d.day)
+    return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
 
 def horizon(regions: DataFrame, as_of, hours: int = HORIZON_H) -> DataFrame:

@@ -14,70 +14,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.functions import columns as C
-from gridspill.operators import timeseries
 from gridspill.plans import analysis, forecast, inputs, insights
 from gridspill.session import GRID_TIME_ZONE, pin_utc
-from gridspill.sources import feeds, weather_docs
+from gridspill.sources import feeds
 from gridspill.sources.store import TableStore
 
 HEATMAP_DAYS = 90
 
 
-def issued_forecast_days(payloads: DataFrame, zones: DataFrame) -> DataFrame:
-    """(region, issue_date) for every UTC day a well-formed weather forecast was issued
-    for one of the region's zones: the days the product issues curtailment forecasts."""
-    docs = (weather_docs.classify(payloads.where(F.col("kind") == "forecast"))
-            .where(F.col("reject_reason").isNull())
-            .select("zone", C.utc_date("fetched_at").alias("issue_date")).distinct())
-    return docs.join(zones.select("zone", "region"), "zone").select("region",
-                                                                    "issue_date").distinct()
+def build_accuracy_tracking(issued: DataFrame, curt: DataFrame) -> DataFrame:
+    """Errors of issued forecasts per region, issue day and lead hour, next to the naive baseline's.
 
-
-def build_accuracy_tracking(curt: DataFrame, issues: DataFrame) -> DataFrame:
-    """Naive forecasts as issued each day against the curtailment that followed.
-
-    For each region and issue day d, hour t of [d, d + 48 h) is forecast from
-    history before d (t - 24 h while that is before d, else t - 48 h), then
-    compared with the actual total at t. ``mae_to_date`` is the running mean
-    absolute error per region and lead hour over issue days so far (a
-    bucketed running sum, so no window spans the whole history).
+    ``issued`` logs forecasts as served: ``region, issued_at, timestamp,
+    forecast_mwh``. Entries logged twice count once; past hours, missing values
+    and hours without actual curtailment don't count. The baseline is the value
+    at the same hour of the latest day known when the forecast was issued.
     """
-    start = F.col("issue_date").cast("timestamp")
-    hours = issues.select("region", "issue_date", F.explode(F.sequence(F.lit(0), F.lit(47)))
-                          .alias("lead_hours"))
-    hours = hours.withColumn("timestamp", start + F.make_dt_interval(hours=F.col("lead_hours")))
-    day_ago = F.col("timestamp") - C.hours(24)
-    hours = hours.withColumn("source_ts", F.when(day_ago < start, day_ago)
-                             .otherwise(F.col("timestamp") - C.hours(48)))
-    lookup = curt.select("region", F.col("timestamp").alias("source_ts"),
-                         F.col("total_curtailed_mwh").alias("forecast_mwh"))
+    logged = issued.select("region", "issued_at", "timestamp",
+                           C.missing_as_null("forecast_mwh").alias("forecast_mwh")).distinct()
+    ahead = F.unix_micros("timestamp") - F.unix_micros("issued_at")
+    hour = 3_600_000_000
+    # The source hour must have ended by the time of issue.
+    days_back = F.greatest(F.lit(1), F.ceil((ahead + hour) / (24 * hour)))
+    logged = logged.where(F.col("forecast_mwh").isNotNull() & (ahead >= 0)).select(
+        "region", "timestamp", "forecast_mwh", C.utc_date("issued_at").alias("issue_date"),
+        F.floor(ahead / hour).cast("int").alias("lead_hours"),
+        F.timestamp_micros(F.unix_micros("timestamp") - days_back * 24 * hour).alias("known_at"))
     actual = curt.select("region", "timestamp", F.col("total_curtailed_mwh").alias("actual_mwh"))
-    paired = (hours.join(lookup, ["region", "source_ts"])
-              .join(actual, ["region", "timestamp"]))
-    err = F.col("forecast_mwh") - F.col("actual_mwh")
-    scored = paired.withColumns({"error": err, "abs_error": F.abs(err), "_one": F.lit(1)})
-    keys = ["region", "lead_hours"]
-    year = F.year("issue_date")
-    scored = timeseries.running_sum(scored, keys, "issue_date", "abs_error", "_err_to_date", year)
-    scored = timeseries.running_sum(scored, keys, "issue_date", "_one", "issues_to_date", year)
-    return scored.select(
-        "region", "issue_date", F.col("lead_hours").cast("int").alias("lead_hours"), "timestamp",
-        "forecast_mwh", "actual_mwh", "error", "abs_error",
-        (F.col("_err_to_date") / F.col("issues_to_date")).alias("mae_to_date"),
-        F.col("issues_to_date").cast("long").alias("issues_to_date"))
+    known = curt.select("region", F.col("timestamp").alias("known_at"),
+                        F.col("total_curtailed_mwh").alias("known_mwh"))
+    error = F.col("forecast_mwh") - F.col("actual_mwh")
+    return (logged.join(actual, ["region", "timestamp"]).join(known, ["region", "known_at"], "left")
+            .groupBy("region", "issue_date", "lead_hours")
+            .agg(F.count("*").alias("n"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+                 F.avg(F.abs(F.col("known_mwh") - F.col("actual_mwh"))).alias("baseline_mae")))
 
 
 def forecast_accuracy_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Day by day, how each issued 48-hour forecast compared with the curtailment that followed."""
+    """How the forecasts in ``forecasts_issued`` compared with the curtailment that followed."""
     pin_utc(spark)
-    issues = issued_forecast_days(feeds.weather_payloads(spark, source_dir),
-                                  inputs.zones(spark, source_dir))
-    return build_accuracy_tracking(inputs.curtailment(spark, source_dir, materialize=True),
-                                   issues)
+    return build_accuracy_tracking(spark.read.parquet(f"{source_dir}/forecasts_issued.parquet"),
+                                   inputs.curtailment(spark, source_dir, materialize=True))
 
 
 def forecast_serving_bundle(spark: SparkSession, source_dir: str, as_of="2026-05-31",
-                            store: str | None = None, tz: str = GRID_TIME_ZONE) -> DataFrame:
+                            store: str | None = None, tz: str = GRID_TIME_ZONE,
+                            settings: forecast.GbtSettings = forecast.DEFAULT_SETTINGS,
+                            test_days: int = forecast.TEST_DAYS) -> DataFrame:
     """One row per region: forecast with root cause, action card and heatmap, stored for serving.
 
     The model forecast falls back to the naive forecast hour by hour where it
@@ -86,7 +69,7 @@ def forecast_serving_bundle(spark: SparkSession, source_dir: str, as_of="2026-05
     pin_utc(spark)
     as_of_day = C.as_date(as_of)
     curt = inputs.curtailment(spark, source_dir, materialize=True)
-    model = forecast.load_or_train(spark, source_dir, store)
+    model = forecast.load_or_train(spark, source_dir, store, settings, test_days, as_of_day)
     fc = forecast.build_forecast(model, curt, inputs.generation_load(spark, source_dir),
                                  inputs.weather_forecast(spark, source_dir),
                                  inputs.zones(spark, source_dir),

@@ -46,6 +46,13 @@ class TableStore:
         except AnalysisException:
             return False
 
+    def exists_json(self, name: str) -> bool:
+        """Whether a JSON record was saved under ``name``."""
+        try:
+            return bool(self.spark.read.json(self.path(name)).columns)
+        except AnalysisException:
+            return False
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
