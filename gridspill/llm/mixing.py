@@ -20,7 +20,7 @@ from gridspill.sources.store import cut_lineage
 TEMPER = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 # Tokens to keep, as a share of all.
 KEEP = 0.8
-ROUNDS = 30
+ROUNDS = 10
 # Largest relative distance from a target that ends the fitting.
 CLOSE = 0.01
 
@@ -49,7 +49,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
          close: float = CLOSE) -> DataFrame:
     """Add ``weight`` to cells with ``tokens``, so that each dimension's sums match its targets.
 
-    Fitting also ends when a round brings the sums no closer, as happens when
+    Fitting also ends when a round brings the sums hardly closer, as happens when
     targets contradict each other. Weights sum to about 1.
     """
     for name, target in targets.items():
@@ -68,7 +68,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
             off = F.greatest(off, F.col(f"{name}_off"))
         fitted = cut_lineage(fitted.withColumn("off", off).drop(*(f"{n}_off" for n in targets)))
         now = fitted.agg(F.max("off")).first()[0] or 0.0
-        if now <= close or now > 0.98 * before:
+        if now <= close or now > 0.9 * before:
             break
         before = now
         fitted = fitted.drop("off")
