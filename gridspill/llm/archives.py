@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.llm.shipping import ship_code
+from gridspill.sources.store import cut_lineage
 
 RECORD_END = "\r\n\r\n"
 # Records per WARC file, which bounds what a task holds when it reads one.
@@ -127,8 +128,9 @@ def convert_arcs(arcs: DataFrame, folder: str, prefer: Column, least_bytes: int
     Missing contents are skipped; no records give an empty folder.
     """
     records = read_arcs(arcs)
-    brief = records.where(F.octet_length("payload") >= least_bytes).select(
-        "record_id", "payload_digest", F.struct(prefer.alias("prefer"), "record_id").alias("order"))
+    # Small rows that are read twice; without this, so would the archives be.
+    brief = cut_lineage(records.where(F.octet_length("payload") >= least_bytes).select(
+        "record_id", "payload_digest", F.struct(prefer.alias("prefer"), "record_id").alias("order")))
     first = brief.groupBy("payload_digest").agg(F.max("order").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = (brief.join(first, "payload_digest").where("record_id != first.record_id")
                 .select("record_id", F.col("first.record_id").alias("refers_to")))
