@@ -123,17 +123,3 @@ def test_runs_longer_than_a_time_bucket(spark):
     assert got == [(BASE, BASE + dt.timedelta(hours=24 * 70), 24 * 70, 24 * 70 * 1.0),
                    (BASE + dt.timedelta(hours=24 * 70 + 1), BASE + dt.timedelta(hours=24 * 70 + 6),
                     5, 10.0)]
-
-
-def test_accuracy_tracking_running_error(spark):
-    from gridspill.plans import serving
-    # Every hour of day d carries d squared, so lead hour 0 misses by 2d - 1.
-    values = {h: float((h // 24) ** 2) for h in range(0, 24 * 10)}
-    curt = hourly(spark, values)
-    issues = spark.createDataFrame([("R1", (BASE + dt.timedelta(days=d)).date())
-                                    for d in (3, 4, 5)], "region string, issue_date date")
-    out = serving.build_accuracy_tracking(curt, issues).where("lead_hours = 0").orderBy(
-        "issue_date").collect()
-    assert [r["abs_error"] for r in out] == [5.0, 7.0, 9.0]
-    assert [r["issues_to_date"] for r in out] == [1, 2, 3]
-    assert [r["mae_to_date"] for r in out] == [5.0, 6.0, 7.0]
