@@ -139,6 +139,12 @@ def as_date(value: dt.date | str | None) -> dt.date | None:
     return dt.date.fromisoformat(value)
 
 
+def utc_midnight(day: dt.date | str) -> dt.datetime:
+    """00:00 UTC of a date, with its zone, so the host's own zone plays no part."""
+    d = as_date(day)
+    return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+
+
 def in_day_range(day: str | Column, first: dt.date | str | None,
                  last: dt.date | str | None) -> Column:
     """Dates from first to last, both included; a reversed range selects nothing.

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspill.functions import columns as C
-from gridspill.operators.joins import zone_regions
 
 
 def with_region(report: DataFrame, zones: DataFrame) -> DataFrame:
-    """Attach each row's region through its zone (inner lookup join)."""
-    return report.join(zone_regions(zones), "zone")
+    """Attach each row's region through its zone.
+
+    Spark broadcasts the zones while they are below its size limit. Beyond it
+    adaptive execution splits the partitions of hot zones.
+    """
+    return report.join(zones.select("zone", "region"), "zone")
 
 
 def curtailment_sums(report: DataFrame, keys: Sequence[str | Column] = ("region",),

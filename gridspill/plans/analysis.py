@@ -16,10 +16,10 @@ from gridspill import schemas
 from gridspill.functions import columns as C
 from gridspill.operators import timeseries
 from gridspill.operators.hourly import with_region
-from gridspill.operators.joins import zone_regions
 from gridspill.plans import ingest, inputs
 from gridspill.session import GRID_TIME_ZONE, pin_utc
 from gridspill.sources import feeds
+from gridspill.sources.store import cut_lineage
 
 KEY = ["region", "timestamp"]
 
@@ -28,7 +28,7 @@ KEY = ["region", "timestamp"]
 
 def region_weather(weather: DataFrame, zones: DataFrame) -> DataFrame:
     """Per region and hour, the plain mean of each value over the region's zones."""
-    return (weather.join(zone_regions(zones), "zone")
+    return (weather.join(zones.select("zone", "region"), "zone")
             .groupBy("region", "timestamp")
             .agg(*[F.avg(c).alias(c) for c in schemas.WEATHER_VALUE_COLUMNS]))
 
@@ -106,7 +106,7 @@ def capacity_by_day(plants: DataFrame, zones: DataFrame, days: DataFrame,
     p = plants.where(F.col("online_date").isNotNull() & F.col("nameplate_mw").isNotNull())
     if fuel is not None:
         p = p.where(F.col("fuel") == fuel)
-    p = p.join(zone_regions(zones), "zone")
+    p = p.join(zones.select("zone", "region"), "zone")
     mw = F.col("nameplate_mw").cast("decimal(30,6)")
     live = F.col("retired_date").isNull() | (F.col("retired_date") > F.col("online_date"))
     p = p.where(live)
@@ -182,7 +182,7 @@ def curtailment_weekly_trend(spark: SparkSession, source_dir: str,
     that week has no rows); ``change_pct`` is NULL when the previous total is
     0 or absent. The comparison is an equi-join on (region, week - 7 days).
     """
-    weekly = split_series(spark, source_dir, "week", tz).drop("transmission_share")
+    weekly = cut_lineage(split_series(spark, source_dir, "week", tz).drop("transmission_share"))
     prev = weekly.select("region",
                          F.date_add("period_start", 7).alias("period_start"),
                          F.col("total_curtailed_mwh").alias("prev_total_mwh"))
@@ -216,17 +216,17 @@ def zone_weather_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return agg.withColumn("coverage", C.share("weather_hours", "curtailment_hours"))
 
 
-def build_history_heatmap(curt: DataFrame, as_of, days: int = 90,
-                          tz: str = GRID_TIME_ZONE) -> DataFrame:
+def build_history_heatmap(curt: DataFrame, as_of, days: int = 90, tz: str = GRID_TIME_ZONE,
+                          regions: DataFrame | None = None) -> DataFrame:
     """Dense local day by hour grid of curtailed energy per region for the days before as_of.
 
-    Every region with curtailment gets days x 24 cells; a cell with no hour
+    Every region in ``regions``, or else in ``curt``, gets days x 24 cells; a cell with no hour
     (the skipped spring hour, or no data) is NULL, and the repeated autumn
     hour sums both instants.
     """
     as_of = C.as_date(as_of)
     first, last = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
-    regions = curt.select("region").distinct()
+    regions = curt.select("region").distinct() if regions is None else regions
     # A day-wide margin keeps the scan pruned; the local-date test is exact.
     near = curt.where((F.col("timestamp") >= F.lit(first - dt.timedelta(days=1)))
                       & (F.col("timestamp") < F.lit(last + dt.timedelta(days=2))))
@@ -242,8 +242,11 @@ def build_history_heatmap(curt: DataFrame, as_of, days: int = 90,
 def history_heatmap(spark: SparkSession, source_dir: str, as_of="2026-06-01", days: int = 90,
                     tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Dense local day by hour grid of curtailed energy per region over the days before as_of."""
-    return build_history_heatmap(inputs.curtailment(spark, source_dir, materialize=True),
-                                 as_of, days, tz)
+    end = C.utc_midnight(as_of)
+    # A day more at either end, as local days start later or earlier than UTC days.
+    near = inputs.curtailment(spark, source_dir, since=end - dt.timedelta(days=days + 1),
+                              until=end + dt.timedelta(days=1))
+    return build_history_heatmap(near, as_of, days, tz, inputs.curtailed_regions(spark, source_dir))
 
 
 def hourly_curtailment_profile(spark: SparkSession, source_dir: str,
@@ -293,7 +296,7 @@ def top_curtailment_hours(spark: SparkSession, source_dir: str, k: int = 10) ->
 
 def curtailment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of consecutive curtailed hours per region with length, energy and peak."""
-    curt = inputs.curtailment(spark, source_dir)
+    curt = inputs.curtailment(spark, source_dir, materialize=True)
     r = timeseries.runs(curt, ["region"], F.col("total_curtailed_mwh") > 0,
                         "total_curtailed_mwh")
     return r.select("region", F.col("run_start").alias("episode_start"),
@@ -311,7 +314,7 @@ def zone_curtailment_rank(spark: SparkSession, source_dir: str, k: int = 20,
             .agg(C.sum_or_zero(C.missing_as_null("curtailment_mwh")).alias("curtailed_mwh")))
     w = Window.partitionBy("month").orderBy(F.desc("curtailed_mwh"))
     ranked = sums.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
-    return ranked.join(zone_regions(inputs.zones(spark, source_dir)), "zone", "left").select(
+    return ranked.join(inputs.zones(spark, source_dir).select("zone", "region"), "zone", "left").select(
         "month", "zone", "region", "curtailed_mwh", F.col("rank").cast("int").alias("rank"))
 
 

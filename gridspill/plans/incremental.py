@@ -18,13 +18,12 @@ import logging
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill import schemas
 from gridspill.functions import columns as C
 from gridspill.operators import hourly
-from gridspill.operators.joins import small_side
 from gridspill.plans import ingest
 from gridspill.session import pin_utc
 from gridspill.sources import feeds, weather_docs
@@ -97,6 +96,18 @@ def curtailment_daily_append(spark: SparkSession, source_dir: str,
         "report_date", *schemas.CURTAILMENT_COLUMNS)
 
 
+def in_utc_days(ts: str, days: list[dt.date]) -> Column:
+    """Instants on the given UTC days, as one range per run of days, which the scan can filter by."""
+    inside, days = F.lit(False), sorted(days)
+    one = dt.timedelta(days=1)
+    starts = [d for d, before in zip(days, [None, *days]) if before is None or d - before > one]
+    ends = [d + one for d, after in zip(days, [*days[1:], None]) if after is None or after - d > one]
+    for first, end in zip(starts, ends, strict=True):
+        inside = inside | ((F.col(ts) >= F.lit(C.utc_midnight(first)).cast("timestamp"))
+                           & (F.col(ts) < F.lit(C.utc_midnight(end)).cast("timestamp")))
+    return inside
+
+
 def merge_report_days(spark: SparkSession, source_dir: str, store: str | None = None,
                       days=None) -> int:
     """Upsert the region-hours touched by newly arrived report days; returns the table's rows.
@@ -119,10 +130,8 @@ def merge_report_days(spark: SparkSession, source_dir: str, store: str | None =
     touched = cut_lineage(arrived.where(F.col("interval_start").isNotNull())
                           .select("region", F.col("interval_start").alias("timestamp"))
                           .distinct())
-    # As microseconds: a datetime would pass through the host's own time zone.
-    lo, hi = touched.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-    so_far = (report.join(small_side(received), "report_date", "left_semi")
-              .where(F.col("interval_start").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))))
+    touched_days = touched_partitions(touched.select(C.utc_date("timestamp").alias("day")), "day")
+    so_far = report.join(received, "report_date", "left_semi").where(in_utc_days("interval_start", touched_days))
     recomputed = (ingest.build_curtailment(so_far, zones)
                   .join(touched, ["region", "timestamp"], "left_semi")
                   .withColumn("day", C.utc_date("timestamp")))

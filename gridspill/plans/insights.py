@@ -81,32 +81,27 @@ def transmission_upgrade_rank(spark: SparkSession, source_dir: str) -> DataFrame
         inputs.zones(spark, source_dir))
 
 
-def issue_start(as_of) -> dt.datetime:
-    """00:00 UTC of the issue day, with its zone, so the host's own zone plays no part."""
-    d = C.as_date(as_of)
-    return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-
-
 def horizon(regions: DataFrame, as_of, hours: int = HORIZON_H) -> DataFrame:
     """One row per region and forecast hour from as_of 00:00 UTC."""
-    start = F.lit(issue_start(as_of)).cast("timestamp")
+    start = F.lit(C.utc_midnight(as_of)).cast("timestamp")
     return regions.select("region", C.hour_spine(start, start + C.hours(hours - 1))
                           .alias("timestamp"))
 
 
 def history_before(curt: DataFrame, as_of) -> DataFrame:
-    return curt.where(F.col("timestamp") < F.lit(issue_start(as_of)).cast("timestamp"))
+    return curt.where(F.col("timestamp") < F.lit(C.utc_midnight(as_of)).cast("timestamp"))
 
 
-def build_baseline_forecast(curt: DataFrame, as_of) -> DataFrame:
+def build_baseline_forecast(curt: DataFrame, as_of, regions: DataFrame | None = None) -> DataFrame:
     """Naive forecast repeating the last observed day.
 
-    Hour t takes the value at t - 24 h while that is before as_of, else the
+    ``curt`` needs that day only when ``regions`` lists the regions to forecast;
+    else they are those with earlier rows. Hour t takes the value at t - 24 h while that is before as_of, else the
     value at t - 48 h; NULL when that hour has no row.
     """
     hist = history_before(curt, as_of)
-    hours = horizon(hist.select("region").distinct(), as_of)
-    cut = F.lit(issue_start(as_of)).cast("timestamp")
+    hours = horizon(hist.select("region").distinct() if regions is None else regions, as_of)
+    cut = F.lit(C.utc_midnight(as_of)).cast("timestamp")
     day_ago = F.col("timestamp") - C.hours(24)
     source_ts = F.when(day_ago < cut, day_ago).otherwise(F.col("timestamp") - C.hours(48))
     lookup = hist.select("region", F.col("timestamp").alias("source_ts"),
@@ -118,14 +113,15 @@ def build_baseline_forecast(curt: DataFrame, as_of) -> DataFrame:
 
 def baseline_forecast_48h(spark: SparkSession, source_dir: str, as_of="2026-05-31") -> DataFrame:
     """Naive 48-hour curtailment forecast per region from as_of 00:00 UTC."""
-    return build_baseline_forecast(inputs.curtailment(spark, source_dir, materialize=True),
-                                   as_of)
+    start = C.utc_midnight(as_of)
+    last_day = inputs.curtailment(spark, source_dir, since=start - dt.timedelta(days=1), until=start)
+    return build_baseline_forecast(last_day, as_of, inputs.curtailed_regions(spark, source_dir, start))
 
 
 def build_root_cause_future(curt: DataFrame, as_of, tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Root cause of each of the 48 hours from as_of, from the trailing week's split
     at the same local hour (NULL when that hour saw no curtailment)."""
-    start = F.lit(issue_start(as_of)).cast("timestamp")
+    start = F.lit(C.utc_midnight(as_of)).cast("timestamp")
     week = curt.where((F.col("timestamp") >= start - C.hours(24 * 7))
                       & (F.col("timestamp") < start))
     by_hour = (week.groupBy("region", C.local_hour("timestamp", tz).alias("local_hour"))
@@ -141,8 +137,9 @@ def build_root_cause_future(curt: DataFrame, as_of, tz: str = GRID_TIME_ZONE) ->
 def root_cause_future(spark: SparkSession, source_dir: str, as_of="2026-05-31",
                       tz: str = GRID_TIME_ZONE) -> DataFrame:
     """Likely root cause of each forecast hour from the trailing week at the same local hour."""
-    return build_root_cause_future(inputs.curtailment(spark, source_dir, materialize=True),
-                                   as_of, tz)
+    start = C.utc_midnight(as_of)
+    week = inputs.curtailment(spark, source_dir, materialize=True, since=start - dt.timedelta(days=7), until=start)
+    return build_root_cause_future(week, as_of, tz)
 
 
 def build_charge_window(forecast: DataFrame, value: str = "forecast_mwh") -> DataFrame:
@@ -173,6 +170,15 @@ def charge_window_history(spark: SparkSession, source_dir: str,
     return build_charge_window_history(inputs.curtailment(spark, source_dir), tz)
 
 
+def impact_figures(home_kwh_per_day: float, ev_kwh_per_charge: float,
+                   tons_co2_per_mwh: float) -> list[F.Column]:
+    """What ``free_mwh`` amounts to in homes powered for a day, EVs charged and tons of CO2 avoided."""
+    kwh = F.col("free_mwh") * F.lit(1000.0)
+    return [(kwh / F.lit(float(home_kwh_per_day))).alias("homes_powered"),
+            (kwh / F.lit(float(ev_kwh_per_charge))).alias("evs_charged"),
+            (F.col("free_mwh") * F.lit(float(tons_co2_per_mwh))).alias("co2_tons_avoided")]
+
+
 def build_impact(windows: DataFrame, home_kwh_per_day: float, ev_kwh_per_charge: float,
                  tons_co2_per_mwh: float) -> DataFrame:
     """Homes powered for a day, EVs charged and tons of CO2 avoided by each window's energy.
@@ -180,12 +186,63 @@ def build_impact(windows: DataFrame, home_kwh_per_day: float, ev_kwh_per_charge:
     The three conversion factors are required: they depend on the market and
     the year, so the product never guesses them.
     """
-    kwh = F.col("free_mwh") * F.lit(1000.0)
     return windows.select("region", "free_mwh",
-                          (kwh / F.lit(float(home_kwh_per_day))).alias("homes_powered"),
-                          (kwh / F.lit(float(ev_kwh_per_charge))).alias("evs_charged"),
-                          (F.col("free_mwh") * F.lit(float(tons_co2_per_mwh)))
-                          .alias("co2_tons_avoided"))
+                          *impact_figures(home_kwh_per_day, ev_kwh_per_charge, tons_co2_per_mwh))
+
+
+def build_discharge_window(windows: DataFrame, net_load: DataFrame, as_of, hours: int) -> DataFrame:
+    """When to discharge after each charge window: the ``hours`` in a row of highest expected net load.
+
+    An hour's expected net load is the region's latest known value before as_of
+    at the same UTC hour. The run starts at or after the charge window's end and
+    ends within 24 hours of it; the earliest wins ties. Runs with an hour without
+    a value don't count, and without any run the result is NULL.
+    """
+    known = history_before(net_load, as_of).where(F.col("net_load_mwh").isNotNull())
+    # At most 24 values per region.
+    expected = (known.groupBy("region", F.hour("timestamp").alias("hour"))
+                .agg(F.max_by("net_load_mwh", "timestamp").alias("mwh"))
+                .groupBy("region").agg(F.map_from_entries(F.collect_list(F.struct("hour", "mwh"))).alias("expected")))
+
+    def run(offset: F.Column) -> F.Column:
+        total = F.lit(0.0)
+        for k in range(hours):
+            total = total + F.try_element_at("expected", (F.hour("window_end") + offset + k) % 24)
+        return F.struct(total.alias("mwh"), (-offset).alias("earliness"))
+
+    runs = F.filter(F.transform(F.sequence(F.lit(0), F.lit(24 - hours)), run), lambda r: r["mwh"].isNotNull())
+    best = windows.join(expected, "region", "left").withColumn("best", F.array_max(runs))
+    start = F.col("window_end") - F.make_dt_interval(hours=F.col("best.earliness"))
+    return best.select("region", "window_start", "window_end", start.alias("discharge_start"),
+                       (start + C.hours(hours)).alias("discharge_end"), F.col("best.mwh").alias("net_load_mwh"))
+
+
+def build_battery_siting(zone_hours: DataFrame, zones: DataFrame, power_mw: float, energy_mwh: float,
+                         tz: str = GRID_TIME_ZONE) -> DataFrame:
+    """Curtailed energy that a battery would have stored in each zone, ranked.
+
+    The battery starts each local day empty and charges without losses, at most
+    ``power_mw`` in an hour and ``energy_mwh`` in a day.
+    """
+    surplus = F.greatest(F.col("total_curtailed_mwh"), F.lit(0.0))
+    daily = (zone_hours.groupBy("zone", C.local_date("timestamp", tz).alias("day"))
+             .agg(F.sum(surplus).alias("curtailed_mwh"),
+                  F.sum(F.least(surplus, F.lit(float(power_mw)))).alias("charged_mwh")))
+    sites = daily.groupBy("zone").agg(
+        F.sum("curtailed_mwh").alias("curtailed_mwh"),
+        F.sum(F.least(F.col("charged_mwh"), F.lit(float(energy_mwh)))).alias("stored_mwh"))
+    # One row per zone: a dimension's size, not the reports'.
+    rank = F.rank().over(Window.orderBy(F.desc("stored_mwh"))).cast("int")
+    return sites.withColumn("rank", rank).join(zones.select("zone", "region"), "zone", "left").select(
+        "zone", "region", "curtailed_mwh", "stored_mwh", C.share("stored_mwh", "curtailed_mwh").alias("stored_share"),
+        (F.col("stored_mwh") / F.lit(float(energy_mwh))).alias("full_cycles"), "rank")
+
+
+def battery_siting(spark: SparkSession, source_dir: str, power_mw: float, energy_mwh: float) -> DataFrame:
+    """Where a battery of a given size would have saved most curtailed energy."""
+    pin_utc(spark)
+    return build_battery_siting(ingest.build_zone_curtailment(feeds.curtailment_report(spark, source_dir)),
+                                inputs.zones(spark, source_dir), power_mw, energy_mwh)
 
 
 def baseline_backtest_monthly(spark: SparkSession, source_dir: str,
@@ -266,3 +323,19 @@ SELECT region, CAST(date_trunc('month', {_LOCAL.format(ts="ts")}) AS DATE) AS mo
   CAST(count(*) AS BIGINT) AS n, avg(abs(y - lag)) AS mae, avg(lag - y) AS bias
 FROM l GROUP BY ALL
 """
+
+# For a battery of 100 MW and 400 MWh.
+BATTERY_SITING_SQL = """
+WITH h AS (
+  SELECT zone, interval_start AS ts,
+    greatest(coalesce(sum(CASE WHEN NOT isnan(curtailment_mwh) THEN curtailment_mwh END), 0.0), 0.0) AS mwh
+  FROM curtailment_report WHERE interval_start IS NOT NULL GROUP BY zone, interval_start),
+d AS (
+  SELECT zone, sum(mwh) AS mwh, least(sum(least(mwh, 100.0)), 400.0) AS stored FROM h
+  GROUP BY zone, CAST(timezone('America/Los_Angeles', ts) AS DATE)),
+s AS (SELECT zone, sum(mwh) AS curtailed_mwh, sum(stored) AS stored_mwh FROM d GROUP BY zone)
+SELECT s.zone, z.region, curtailed_mwh, stored_mwh,
+  CASE WHEN curtailed_mwh <> 0 THEN stored_mwh / curtailed_mwh END AS stored_share,
+  stored_mwh / 400.0 AS full_cycles, CAST(rank() OVER (ORDER BY stored_mwh DESC) AS INTEGER) AS rank
+FROM s LEFT JOIN grid_zones z ON s.zone = z.zone
+"""

@@ -17,7 +17,7 @@ from gridspill.functions import columns as C
 from gridspill.plans import analysis, forecast, inputs, insights
 from gridspill.session import GRID_TIME_ZONE, pin_utc
 from gridspill.sources import feeds
-from gridspill.sources.store import TableStore
+from gridspill.sources.store import TableStore, cut_lineage
 
 HEATMAP_DAYS = 90
 
@@ -57,23 +57,28 @@ def forecast_accuracy_tracking(spark: SparkSession, source_dir: str) -> DataFram
                                    inputs.curtailment(spark, source_dir, materialize=True))
 
 
-def forecast_serving_bundle(spark: SparkSession, source_dir: str, as_of="2026-05-31",
+def forecast_serving_bundle(spark: SparkSession, source_dir: str, home_kwh_per_day: float,
+                            ev_kwh_per_charge: float, tons_co2_per_mwh: float, as_of="2026-05-31",
                             store: str | None = None, tz: str = GRID_TIME_ZONE,
                             settings: forecast.GbtSettings = forecast.DEFAULT_SETTINGS,
                             test_days: int = forecast.TEST_DAYS) -> DataFrame:
     """One row per region: forecast with root cause, action card and heatmap, stored for serving.
 
     The model forecast falls back to the naive forecast hour by hour where it
-    is missing. The action card is the charge window of that forecast.
+    is missing. The action card is the charge window of that forecast, with what
+    its energy amounts to by the three conversion factors.
     """
     pin_utc(spark)
     as_of_day = C.as_date(as_of)
-    curt = inputs.curtailment(spark, source_dir, materialize=True)
+    start = C.utc_midnight(as_of)
+    curt = inputs.curtailment(spark, source_dir, materialize=True, until=start + dt.timedelta(days=1),
+                              since=start - dt.timedelta(days=HEATMAP_DAYS + 1))
+    regions = cut_lineage(inputs.curtailed_regions(spark, source_dir, start))
     model = forecast.load_or_train(spark, source_dir, store, settings, test_days, as_of_day)
     fc = forecast.build_forecast(model, curt, inputs.generation_load(spark, source_dir),
                                  inputs.weather_forecast(spark, source_dir),
                                  inputs.zones(spark, source_dir),
-                                 feeds.plants(spark, source_dir), as_of_day, tz)
+                                 feeds.plants(spark, source_dir), as_of_day, tz, regions)
     fc = fc.withColumn("forecast_mwh", F.coalesce("forecast_mwh", "baseline_mwh"))
     cause = insights.build_root_cause_future(curt, as_of_day, tz)
     hours = (fc.join(cause, ["region", "timestamp"], "left")
@@ -83,8 +88,9 @@ def forecast_serving_bundle(spark: SparkSession, source_dir: str, as_of="2026-05
                  "transmission_share"))).alias("forecast")))
     card = insights.build_charge_window(fc.select("region", "timestamp", "forecast_mwh"))
     card = card.select("region", F.struct("window_start", "window_end", "free_mwh", "headline",
-                                          "next_step").alias("action"))
-    heat = (analysis.build_history_heatmap(curt, as_of_day, HEATMAP_DAYS, tz)
+                                          "next_step", *insights.impact_figures(
+                                              home_kwh_per_day, ev_kwh_per_charge, tons_co2_per_mwh)).alias("action"))
+    heat = (analysis.build_history_heatmap(curt, as_of_day, HEATMAP_DAYS, tz, regions)
             .groupBy("region")
             .agg(F.array_sort(F.collect_list(F.struct("day", "hour", "curtailed_mwh")))
                  .alias("heatmap")))

@@ -67,8 +67,12 @@ class TableStore:
         return self.replace(df, name) if mode == "replace" else self.append(df, name)
 
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
-        """Overwrite the whole table with ``df``; returns the new row count."""
-        writer = df.write.mode("overwrite")
+        """Overwrite the whole table with ``df``; returns the new row count.
+
+        The rows are computed and stored first, so a job that fails leaves the
+        old table as it was.
+        """
+        writer = cut_lineage(df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

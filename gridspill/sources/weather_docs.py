@@ -70,11 +70,26 @@ def rejects(classified: DataFrame) -> DataFrame:
                  F.min("reject_reason").alias("reason")))
 
 
+def read_time(text: Column) -> Column:
+    """The instant of an ISO date and time, with or without seconds and offset; else NULL."""
+    to_minutes = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})"
+    # Spark reads an offset only after seconds.
+    with_seconds = F.regexp_replace(text, to_minutes + "(?!:)", "$1:00")
+    return F.when(text.rlike(to_minutes), F.try_to_timestamp(with_seconds))
+
+
+def unread_hours(classified: DataFrame) -> DataFrame:
+    """Hours of well-formed documents whose time can't be read, per distinct text."""
+    times = classified.where(F.col("reject_reason").isNull()).select(
+        "payload_id", "zone", "kind", F.explode("doc.hourly.time").alias("time"))
+    return times.where(read_time(F.col("time")).isNull()).distinct()
+
+
 def hourly_rows(classified: DataFrame, keep: tuple[str, ...] = ("zone", "payload_id", "fetched_at")
                 ) -> DataFrame:
     """Explode well-formed documents to one row per listed hour.
 
-    ``time`` is read as UTC. Array order inside a document does not matter
+    ``time`` is an ISO time, read as UTC unless it names an offset. Array order inside a document does not matter
     because every row carries its own instant. JSON nulls stay NULL.
     """
     h = F.col("doc.hourly")
@@ -83,7 +98,7 @@ def hourly_rows(classified: DataFrame, keep: tuple[str, ...] = ("zone", "payload
             .select(*keep, F.inline(zipped)))
     return rows.select(
         *keep,
-        F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd'T'HH:mm")).alias("timestamp"),
+        read_time(F.col("time")).alias("timestamp"),
         F.col("shortwave_radiation").alias("irradiance_w_m2"),
         (F.col("wind_speed_10m") / F.lit(KMH_PER_MS)).alias("wind_speed_ms"),
         F.col("temperature_2m").alias("temp_c"),

@@ -250,19 +250,27 @@ def test_partitioned_landing_folder_prunes_report_days(spark, tmp_path, store):
     assert a == b and len(a) == 2
 
 
-def test_broadcast_only_under_the_row_bound(spark):
-    from gridspill.operators.joins import small_side
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    facts = spark.range(1000).select((F.col("id") % 10).alias("k"))
-    hinted = facts.join(small_side(dim, max_rows=10), "k")
-    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-    # Past the bound no hint is added; with automatic broadcasting off the join shuffles.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plain = facts.join(small_side(dim, max_rows=5), "k")
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_failed_replacement_leaves_the_old_table(spark, store):
+    tables = TableStore(spark, store)
+    tables.replace(spark.range(3), "t")
+    with pytest.raises(Exception, match="made to fail"):
+        tables.replace(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), "t")
+    assert tables.count("t") == 3
+
+
+def test_short_jobs_filter_the_raw_scan_by_hour(spark, small_dir):
+    from gridspill.functions import columns as C
+    from gridspill.plans import inputs
+    near = inputs.curtailment(spark, small_dir, since=C.utc_midnight("2026-05-30"))
+    assert "GreaterThanOrEqual(interval_start" in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weather_times_in_iso_forms(spark):
+    from gridspill.sources.weather_docs import read_time
+    forms = ["2026-05-08T03:00", "2026-05-08T03:00:00", "2026-05-08T03:00Z", "2026-05-07T20:00-07:00", "noon", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(forms)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(read_time(F.col("t")).cast("string")).collect()]
+    assert got == ["2026-05-08 03:00:00"] * 4 + [None, None]
 
 
 def test_upsert_reads_only_touched_days(spark, store):

@@ -41,3 +41,20 @@ def test_accuracy_uses_what_was_known_at_issue(spark):
         "region string, issued_at timestamp, timestamp timestamp, forecast_mwh double")
     row, = serving.build_accuracy_tracking(issued, curt).collect()
     assert (row.lead_hours, row.n, row.mae, row.bias, row.baseline_mae) == (23, 1, 3.0, -3.0, 6.0)
+
+
+def test_discharge_follows_the_charge_window(spark):
+    hour = dt.timedelta(hours=1)
+    # The evening of the last known day peaks at 03:00 and 04:00; an older day doesn't count.
+    load = [("R1", HOUR - 20 * hour + k * hour, {3: 50.0, 4: 40.0}.get((HOUR - 20 * hour + k * hour).hour, 10.0))
+            for k in range(24)]
+    load += [("R1", t - 24 * hour, 99.0) for _, t, _ in load]
+    windows = spark.createDataFrame([("R1", HOUR + 4 * hour, HOUR + 6 * hour), ("R2", HOUR, HOUR + hour)],
+                                    "region string, window_start timestamp, window_end timestamp")
+    found = {r.region: r for r in insights.build_discharge_window(
+        windows, spark.createDataFrame(load, "region string, timestamp timestamp, net_load_mwh double"),
+        "2026-05-31", 2).collect()}
+    end = found["R1"].window_end
+    assert found["R1"].discharge_start == end + hour and found["R1"].discharge_end == end + 3 * hour
+    assert found["R1"].net_load_mwh == 90.0
+    assert found["R2"].discharge_start is None and found["R2"].net_load_mwh is None
