@@ -256,6 +256,27 @@ def trailing_days_backfill(spark: SparkSession, source_dir: str, as_of="2026-06-
     return curtailment.table
 
 
+def grid_backfill_day_files(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild both grid tables from daily files, leaving out days whose file can't be read.
+
+    Returns ``(feed, report_date, status, rows)``, so no day is left out
+    unseen. Raises ``NoReportData`` when a feed has no readable day.
+    """
+    pin_utc(spark)
+    report, found = {}, []
+    for feed, name in (("curtailment", "curtailment_report"), ("fuel_mix", "fuel_mix"), ("load", "system_load")):
+        status = cut_lineage(feeds.day_status(spark, source_dir, name))
+        days = [r[0] for r in status.where("status = 'read'").select("report_date").collect()]
+        if not days:
+            raise feeds.NoReportData(f"{name}: no day can be read")
+        report[feed] = feeds.read_raw(spark, source_dir, name).where(F.col("report_date").isin(days))
+        found.append(status.select(F.lit(feed).alias("feed"), "report_date", "status", "rows"))
+    tables = TableStore(spark, store, source_dir)
+    tables.replace(build_curtailment(report["curtailment"], feeds.grid_zones(spark, source_dir)), "curtailment")
+    tables.replace(build_generation_load(report["fuel_mix"], report["load"]), "generation_load")
+    return feeds.union_batches(found)
+
+
 def weather_trailing_backfill(spark: SparkSession, source_dir: str, as_of="2026-06-01",
                               n_days: int = 365, store: str | None = None) -> DataFrame:
     """Weather backfill entry point: the weather table for the N + 1 UTC days before ``as_of``."""

@@ -72,6 +72,31 @@ def grid_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "grid_zones")
 
 
+def day_status(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """``(report_date, status, rows)`` for a feed with one folder ``report_date=<day>`` per day.
+
+    A day is ``read`` when all columns of its files decode to as many rows as
+    the files declare, else ``unreadable``; days between the first and the last
+    without a file are ``missing``. Only days that can be read have rows.
+    """
+    path, file = table_path(source_dir, name), F.col("_metadata.file_path").alias("file")
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+              .select(F.col("report_date").cast("date").alias("report_date"), file))
+    rows = spark.read.schema(schemas.RAW_SCHEMAS[name]).option("ignoreCorruptFiles", True).parquet(path)
+    declared = rows.select(file).groupBy("file").agg(F.count(F.lit(1)).alias("declared"))
+    decoded = (rows.select(file, F.xxhash64(*rows.columns).alias("hash"))
+               .groupBy("file").agg(F.count("hash").alias("decoded")))
+    files = listed.join(declared, "file", "left").join(decoded, "file", "left")
+    whole = F.coalesce(F.col("declared") == F.col("decoded"), F.lit(False))
+    days = files.groupBy("report_date").agg(F.bool_and(whole).alias("whole"), F.sum("decoded").alias("decoded"))
+    spine = listed.agg(F.min("report_date").alias("first"), F.max("report_date").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("report_date"))
+    status = F.when(F.col("whole"), "read").when(~F.col("whole"), "unreadable").otherwise("missing")
+    return spine.join(days, "report_date", "left").select(
+        "report_date", status.alias("status"),
+        F.when(F.col("whole"), F.col("decoded")).otherwise(0).cast("long").alias("rows"))
+
+
 def require_rows(df: DataFrame, what: str) -> None:
     """Raise ``NoReportData`` when ``df`` has no row.
 
