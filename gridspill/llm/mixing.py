@@ -8,8 +8,15 @@ The scaled tokens over the present ones give each cell's sampling rate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridspill.llm.line_frequency import words
 from gridspill.llm.tables import text_key
@@ -20,9 +27,10 @@ from gridspill.sources.store import cut_lineage
 TEMPER = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 # Tokens to keep, as a share of all.
 KEEP = 0.8
-ROUNDS = 10
 # Largest relative distance from a target that ends the fitting.
 CLOSE = 0.01
+# Fitting also ends when a round changes no relative distance by more than this.
+STILL = 1e-7
 
 
 def text_form(text: Column) -> Column:
@@ -33,66 +41,105 @@ def text_form(text: Column) -> Column:
             .when(F.char_length(text) < 5000, "article").otherwise("report"))
 
 
-def tempered_targets(cells: DataFrame, temper: dict[str, float]) -> dict[str, DataFrame]:
-    """Per dimension, ``(value, goal)``: shares of all tokens after tempering."""
+def tempered_targets(cells: list[Row], temper: dict[str, float]) -> dict[str, dict]:
+    """Per dimension, the goal of each value: its tokens after tempering."""
     targets = {}
     for name, power in temper.items():
-        sums = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("tokens"))
-        share = F.pow(F.col("tokens").cast("double"), F.lit(power))
-        total = sums.agg(F.sum(share).alias("total"))
-        # One row: the sum over all values.
-        targets[name] = sums.join(F.broadcast(total)).select("value", (share / F.col("total")).alias("goal"))
+        sums: Counter = Counter()
+        for cell in cells:
+            sums[cell[name]] += cell["tokens"]
+        targets[name] = {value: float(tokens) ** power for value, tokens in sums.items()}
     return targets
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
-         close: float = CLOSE) -> DataFrame:
-    """Add ``weight`` to cells with ``tokens``, so that each dimension's sums match its targets.
+@dataclass
+class Margin:
+    """One dimension: the number of each cell's value, and the share of tokens each value shall have."""
 
-    Fitting also ends when a round brings the sums hardly closer, as happens when
-    targets contradict each other. Weights sum to about 1.
-    """
+    code: np.ndarray
+    goal: np.ndarray
+
+    def sums(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self.code, weights=amounts, minlength=len(self.goal))
+
+    def off(self, amounts: np.ndarray) -> np.ndarray:
+        """Relative distance of each value's share from its goal."""
+        return self.sums(amounts) / (self.goal * amounts.sum()) - 1
+
+
+def margins(cells: list[Row], targets: dict[str, dict]) -> list[Margin]:
+    """Dimensions with goals that sum to 1 over the values that ``cells`` have."""
+    found = []
     for name, target in targets.items():
-        target = target.withColumnsRenamed({"value": f"{name}_value", "goal": f"{name}_goal"})
-        cells = cells.join(target, cells[name].eqNullSafe(target[f"{name}_value"])).drop(f"{name}_value")
-    fitted = cut_lineage(cells.withColumn("weight", F.col("tokens").cast("double")))
-    before = float("inf")
-    for _ in range(rounds):
-        off = F.lit(0.0)
-        for name in targets:
-            sums = fitted.groupBy(F.col(name).alias("value")).agg(F.sum("weight").alias("sum"))
-            scale = F.col(f"{name}_goal") / F.col("sum")
-            fitted = (fitted.join(sums, fitted[name].eqNullSafe(sums["value"]))
-                      .withColumn("weight", F.col("weight") * scale)
-                      .withColumn(f"{name}_off", F.abs(scale - 1)).drop("value", "sum"))
-            off = F.greatest(off, F.col(f"{name}_off"))
-        fitted = cut_lineage(fitted.withColumn("off", off).drop(*(f"{n}_off" for n in targets)))
-        now = fitted.agg(F.max("off")).first()[0] or 0.0
-        if now <= close or now > 0.9 * before:
-            break
-        before = now
-        fitted = fitted.drop("off")
-    return fitted.drop("off", *(f"{n}_goal" for n in targets))
-
-
-def sampling_rates(cells: DataFrame, keep: float = KEEP) -> DataFrame:
-    """Add ``rate``, at most 1: proportional to weight per token, and keeping a share ``keep`` of tokens.
+        numbers: dict = {}
+        code = np.array([numbers.setdefault(cell[name], len(numbers)) for cell in cells], dtype=int)
+        goal = np.array([target[value] for value in numbers], dtype=float)
+        found.append(Margin(code, goal / goal.sum()))
+    return found
+
+
+def rake(tokens: np.ndarray, dims: list[Margin], close: float = CLOSE) -> np.ndarray:
+    """Rates at which the tokens of all dimensions match their goals; as many tokens as before in all.
+
+    Targets that contradict each other can't all be met. Then fitting ends when
+    a round moves no value's share any more.
+    """
+    rates, total, before = np.ones(len(tokens)), tokens.sum(), np.inf
+    while True:
+        for dim in dims:
+            rates = rates * (dim.goal * total / dim.sums(tokens * rates))[dim.code]
+        off = np.concatenate([dim.off(tokens * rates) for dim in dims])
+        if np.abs(off).max() <= close or np.abs(off - before).max() <= STILL:
+            return rates
+        before = off
+
+
+def sampling_rates(tokens: np.ndarray, dims: list[Margin], keep: float = KEEP) -> np.ndarray:
+    """Rates of at most 1 that keep a share ``keep`` of tokens.
 
     Cells that would need more than all their documents give all, and the
     others make up for them.
     """
-    tokens, ratio = F.col("tokens"), F.col("weight") / F.col("tokens")
-    goal, scale = keep * (cells.agg(F.sum("tokens")).first()[0] or 0), 0.0
+    raked, scale = rake(tokens, dims), 0.0
     while True:
-        whole = ratio * scale >= 1
-        full, rest = cells.agg(F.sum(F.when(whole, tokens).otherwise(0)),
-                               F.sum(F.when(whole, 0.0).otherwise(F.col("weight")))).first()
-        better = (goal - full) / rest if rest else scale
+        whole = raked * scale >= 1
+        rest = (tokens * raked)[~whole].sum()
+        better = (keep * tokens.sum() - tokens[whole].sum()) / rest if rest else scale
         if better <= scale * (1 + 1e-9):
-            return cells.withColumn("rate", F.least(F.lit(1.0), ratio * scale))
+            return np.minimum(raked * scale, 1)
         scale = better
 
 
+def rate_cells(cells: DataFrame, targets: dict[str, DataFrame] | None, temper: dict[str, float],
+               keep: float) -> DataFrame:
+    """``cells`` with ``rate``, and ``target_gap``: how far the cell's values are off their targets.
+
+    Cells are counts per combination of values, so their number doesn't grow
+    with the documents and they are fitted in one place.
+    """
+    found = cells.collect()
+    if targets is None:
+        goals = tempered_targets(found, temper)
+    else:
+        goals = {name: {r["value"]: r["goal"] for r in t.collect()} for name, t in targets.items()}
+    # Values without a target are left out.
+    wanted = [all((goals[n].get(cell[n]) or 0) > 0 for n in goals) for cell in found]
+    fitted = [cell for cell, yes in zip(found, wanted, strict=True) if yes]
+    rates, gaps = np.zeros(len(found)), np.zeros(len(found))
+    if fitted:
+        tokens, dims = np.array([float(cell["tokens"]) for cell in fitted]), margins(fitted, goals)
+        rate = sampling_rates(tokens, dims, keep)
+        gap = np.zeros(len(fitted))
+        for dim, (name, goal) in zip(dims, goals.items(), strict=True):
+            # A target without documents is missed by those that take its share.
+            present = sum(goal[v] for v in {cell[name] for cell in fitted}) / sum(goal.values())
+            gap = np.maximum(gap, np.abs((dim.off(tokens * rate) + 1) / present - 1)[dim.code])
+        rates[wanted], gaps[wanted] = rate, gap
+    schema = StructType([*cells.schema, StructField("rate", DoubleType()), StructField("target_gap", DoubleType())])
+    columns = {name: [cell[name] for cell in found] for name in cells.columns} | {"rate": rates, "target_gap": gaps}
+    return cells.sparkSession.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
+
+
 def mix_documents(docs: DataFrame, topic: Column | None = None, temper: dict[str, float] | None = None,
                   targets: dict[str, DataFrame] | None = None, keep: float = KEEP,
                   seed: int = 0) -> DataFrame:
@@ -101,7 +148,9 @@ def mix_documents(docs: DataFrame, topic: Column | None = None, temper: dict[str
     Targets are ``(value, goal)`` tables for ``source``, ``lang`` and ``topic``,
     or else the present shares raised to the powers in ``temper``. ``topic``
     defaults to the form of the text. Tokens are counted as words. Returns
-    ``doc_id, text_key, source, lang, topic, tokens, rate, sampled``.
+    ``doc_id, text_key, source, lang, topic, tokens, rate, sampled, target_gap``;
+    the last is the largest relative distance that the row's source, language
+    and topic keep from their targets, as when targets contradict each other.
 
     A missing source, language or text is a value like any other. Empty texts
     count as one token, so they are sampled like their cell. A hash of id, text
@@ -115,12 +164,12 @@ def mix_documents(docs: DataFrame, topic: Column | None = None, temper: dict[str
     rows = cut_lineage(rows)
     names = list(temper or TEMPER)
     cells = cut_lineage(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-    rated = sampling_rates(rake(cells, targets or tempered_targets(cells, temper or TEMPER)), keep)
-    rated = rated.select(*(F.col(n).alias(f"cell_{n}") for n in names), "rate")
+    rated = rate_cells(cells, targets, temper or TEMPER, keep)
+    rated = F.broadcast(rated.select(*(F.col(n).alias(f"cell_{n}") for n in names), "rate", "target_gap"))
     same = F.lit(True)
     for n in names:
         same = same & rows[n].eqNullSafe(rated[f"cell_{n}"])
     draw = F.pmod(F.xxhash64("doc_id", "text_key", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(rated, same, "left").withColumn("rate", F.coalesce("rate", F.lit(0.0))).select(
+    return rows.join(rated, same, "left").select(
         "doc_id", "text_key", "source", "lang", "topic", "tokens", "rate",
-        (draw < F.col("rate")).alias("sampled"))
+        (draw < F.col("rate")).alias("sampled"), "target_gap")
