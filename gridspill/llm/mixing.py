@@ -3,7 +3,9 @@
 Documents form cells by source, language and topic. Iterative proportional
 fitting rakes the tokens of the cells: it scales them to the target of each
 source, then of each language, then of each topic, and again until all fit.
-The scaled tokens over the present ones give each cell's sampling rate.
+The scaled tokens over the present ones give each cell's sampling rate. No rate
+exceeds 1, so cells that would need more give all they have, and the fitting
+covers what their source, language and topic still lack from other cells.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from gridspill.sources.store import cut_lineage
 # For each dimension, the power its token shares are raised to: 1 leaves the
 # mixture as it is, 0 gives every value the same weight.
 TEMPER = {"source": 0.7, "lang": 0.7, "topic": 1.0}
-# Tokens to keep, as a share of all.
+# Tokens to keep, as a share of all; fewer where targets need it.
 KEEP = 0.8
 # Largest relative distance from a target that ends the fitting.
 CLOSE = 0.01
@@ -78,36 +80,64 @@ def margins(cells: list[Row], targets: dict[str, dict]) -> list[Margin]:
     return found
 
 
-def rake(tokens: np.ndarray, dims: list[Margin], close: float = CLOSE) -> np.ndarray:
-    """Rates at which the tokens of all dimensions match their goals; as many tokens as before in all.
-
-    Targets that contradict each other can't all be met. Then fitting ends when
-    a round moves no value's share any more.
+def scales(tokens: np.ndarray, rates: np.ndarray, dim: Margin, wanted: np.ndarray, most: float) -> np.ndarray:
+    """Per value, the factor for its rates, cut at ``most``, to keep the wanted number of tokens."""
+    scale = np.zeros(len(wanted))
+    while True:
+        whole = rates * scale[dim.code] >= most
+        rest = dim.sums(np.where(whole, 0.0, tokens * rates))
+        lacking = wanted - dim.sums(np.where(whole, tokens, 0.0))
+        better = np.divide(lacking, rest, out=scale.copy(), where=rest > 0)
+        if (better <= scale * (1 + 1e-9)).all():
+            return scale
+        scale = np.maximum(scale, better)
+
+
+def rake(tokens: np.ndarray, dims: list[Margin], keep: float = 1.0, most: float = np.inf,
+         start: np.ndarray | None = None, close: float = CLOSE) -> tuple[np.ndarray, float]:
+    """Rates, to be cut at ``most``, that keep a share ``keep`` of tokens and match all goals; and the largest gap.
+
+    Cells at ``most`` give all they can, and the others of the same value make
+    up for them. Targets that contradict each other can't all be met. Then
+    fitting ends when a round moves no value's share any more.
     """
-    rates, total, before = np.ones(len(tokens)), tokens.sum(), np.inf
+    rates, before = np.ones(len(tokens)) if start is None else start, np.inf
+    total = keep * tokens.sum()
     while True:
         for dim in dims:
-            rates = rates * (dim.goal * total / dim.sums(tokens * rates))[dim.code]
-        off = np.concatenate([dim.off(tokens * rates) for dim in dims])
-        if np.abs(off).max() <= close or np.abs(off - before).max() <= STILL:
-            return rates
+            rates = rates * scales(tokens, rates, dim, dim.goal * total, most)[dim.code]
+            rates = np.clip(rates, 1e-200, 1e200)
+        kept = tokens * np.minimum(rates, most)
+        off = np.concatenate([dim.sums(kept) / (dim.goal * total) - 1 for dim in dims]
+                             + [dim.off(kept) for dim in dims])
+        gap = float(np.abs(off).max())
+        if gap <= close or np.abs(off - before).max() <= STILL:
+            return rates, gap
         before = off
 
 
 def sampling_rates(tokens: np.ndarray, dims: list[Margin], keep: float = KEEP) -> np.ndarray:
-    """Rates of at most 1 that keep a share ``keep`` of tokens.
+    """Rates of at most 1 that match the goals and keep a share ``keep`` of tokens, or the most that can.
 
-    Cells that would need more than all their documents give all, and the
-    others make up for them.
+    A value can't give more tokens than it has, so a scarce one with a high
+    goal lowers the share that is kept.
     """
-    raked, scale = rake(tokens, dims), 0.0
-    while True:
-        whole = raked * scale >= 1
-        rest = (tokens * raked)[~whole].sum()
-        better = (keep * tokens.sum() - tokens[whole].sum()) / rest if rest else scale
-        if better <= scale * (1 + 1e-9):
-            return np.minimum(raked * scale, 1)
-        scale = better
+    rates, gap = rake(tokens, dims)
+    # Contradicting targets are met no better by keeping less.
+    enough = max(CLOSE, 1.01 * gap)
+    low = min(keep, 1 / rates.max())
+    rates = rates * low
+    # No value can give more than all its tokens.
+    high = max(low, min(keep, *(float((dim.sums(tokens) / dim.goal).min() / tokens.sum()) for dim in dims)))
+    tried = high
+    while high > low * (1 + CLOSE / 2):
+        found, gap = rake(tokens, dims, tried, 1.0, rates)
+        if gap <= enough:
+            low, rates = tried, found
+        else:
+            high = tried
+        tried = (low + high) / 2
+    return np.minimum(rates, 1)
 
 
 def rate_cells(cells: DataFrame, targets: dict[str, DataFrame] | None, temper: dict[str, float],
