@@ -2,7 +2,7 @@
 
 Menus, notices and licence lines recur across the documents of a host. Each
 line is normalised and hashed, the distinct documents of its host that hold it
-are counted, and lines above the limit are removed. A document that loses most
+are counted, and lines in too large a share of them are removed. A document that loses most
 of its text that way is rejected, as is one that fails the basic rules.
 """
 
@@ -18,8 +18,10 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Distinct documents of one host that may hold a line before it counts as boilerplate.
-MAX_DOCUMENTS = 100
+# Share of a host's distinct documents that may hold a line before it counts as boilerplate.
+MAX_SHARE = 0.05
+# As many documents may hold a line on any host, however small.
+MAX_DOCUMENTS = 5
 # Share of its characters that a document must keep.
 MIN_LEFT = 0.3
 
@@ -75,10 +77,12 @@ def measure(docs: DataFrame) -> DataFrame:
                         repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"))
 
 
-def common_lines(docs: DataFrame, host: str = "source",
-                 max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def common_lines(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS,
+                 max_share: float = MAX_SHARE) -> DataFrame:
     """Per document with boilerplate: the hashes of those lines, and the characters they take.
 
+    A line is boilerplate in more than a share ``max_share`` of its host's
+    documents, if these are more than ``max_documents``.
     Returns ``(doc_id, text_key, lines, common_chars)``. Copies of a text count
     as one document, so a text isn't boilerplate for being copied. Documents
     without a host share one.
@@ -86,12 +90,16 @@ def common_lines(docs: DataFrame, host: str = "source",
     text = F.coalesce(F.col("text"), F.lit(""))
     line = F.explode(F.transform(lines_with_words(text), lambda x: F.struct(
         normal_line(x).alias("line"), F.char_length(x).alias("chars")))).alias("l")
-    found = (docs.select("doc_id", text_key(text).alias("text_key"),
-                         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), line)
+    name = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
+    found = (docs.select("doc_id", text_key(text).alias("text_key"), name, line)
              .select("doc_id", "text_key", "host", "l.*"))
+    # One row per host.
+    hosts = (docs.select(name, text_key(text).alias("text_key")).distinct()
+             .groupBy("host").agg(F.count("*").alias("texts")))
     common = (found.groupBy("host", "line", "text_key").agg(F.lit(1).alias("one"))
               .groupBy("host", "line").agg(F.count("*").alias("documents"))
-              .where(F.col("documents") > max_documents).drop("documents"))
+              .where(F.col("documents") > max_documents).join(F.broadcast(hosts), "host")
+              .where(F.col("documents") > max_share * F.col("texts")).select("host", "line"))
     return (found.join(common, ["host", "line"])
             .groupBy("doc_id", "text_key", "line").agg(F.sum("chars").alias("chars"))
             .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"),
@@ -99,7 +107,7 @@ def common_lines(docs: DataFrame, host: str = "source",
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS,
-                        min_left: float = MIN_LEFT) -> DataFrame:
+                        min_left: float = MIN_LEFT, max_share: float = MAX_SHARE) -> DataFrame:
     """Statistics, verdict and cleaned text per row of ``docs``.
 
     Adds to ``measure``'s columns ``base_failed`` (fewer than 20 words, or over
@@ -111,7 +119,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", max_documents: in
     rows, and other columns are ignored.
     """
     measured = measure(docs).alias("m")
-    common = common_lines(docs, host, max_documents).alias("c")
+    common = common_lines(docs, host, max_documents, max_share).alias("c")
     same = F.col("m.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("m.text_key") == F.col("c.text_key"))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
