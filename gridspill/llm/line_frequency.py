@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspill.llm.tables import text_key, without_spaces
+from gridspill.llm.tables import SPACES, text_key, without_spaces
 
 SPLIT_WORDS = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
@@ -35,8 +35,12 @@ def lines_with_words(text: Column) -> Column:
 
 
 def normal_line(line: Column) -> Column:
-    """Hash of a line in lower case, without white space and digits."""
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[ \t-\r0-9]+", ""))
+    """Hash of a line in lower case, without white space and with all digits alike.
+
+    Lines without letters are hashed as they are, as numbers are all they say.
+    """
+    alike = F.translate(F.lower(line), "123456789" + SPACES, "0" * 9)
+    return F.xxhash64(F.when(line.rlike(r"\p{L}"), alike).otherwise(line))
 
 
 def repeated_words(windows: Column) -> Column:
