@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from math import log, sqrt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspill.llm.shipping import ship_code
@@ -135,17 +135,19 @@ class Automaton:
             else:
                 edge[1] = match
                 self.fold(match, state)
+        self.usual = max(kept, key=self.visits.__getitem__)
 
     def log_likelihood(self, text: str) -> float:
-        """Natural logarithm of the text's probability; unseen steps count as half an example."""
+        """Natural logarithm of the text's probability; unseen steps and ends count as half an example.
+
+        After an unseen step the text goes on from the state that examples visit most.
+        """
         state, total = 0, 0.0
         for symbol in text:
-            times, after = self.edges[state].get(symbol, (0.5, None))
+            times, after = self.edges[state].get(symbol, (0.5, self.usual))
             total += log(times / (self.visits[state] + 1))
-            if after is None:
-                return float("-inf")
             state = after
-        return total + log(max(self.ends[state], 1e-9) / (self.visits[state] + 1))
+        return total + log((self.ends[state] or 0.5) / (self.visits[state] + 1))
 
 
 @dataclass
@@ -188,6 +190,20 @@ def scan(text: str | None) -> tuple[list[dict], list[dict]]:
     return found, others
 
 
+def draw_examples(labelled: DataFrame, examples: int) -> dict[str, list[str]]:
+    """Up to ``examples`` strings of each kind, taken in turn from each format so that rare ones are among them.
+
+    A format is which of digits, small letters, capitals and symbols a string
+    has, and its length to a power of two.
+    """
+    value = F.col("value")
+    form = [value.rlike(c) for c in ("[0-9]", "[a-z]", "[A-Z]", "[^0-9A-Za-z]")] + [F.length(F.bin(F.length(value)))]
+    turn = F.row_number().over(Window.partitionBy("kind", *form).orderBy(F.xxhash64("value"), "value"))
+    turns = cut_lineage(labelled.withColumn("turn", turn).where(F.col("turn") <= examples))
+    return {kind: [r.value for r in turns.where(F.col("kind") == kind)
+                   .orderBy("turn", F.xxhash64("value"), "value").limit(examples).collect()] for kind in KINDS}
+
+
 def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GAIN) -> DataFrame:
     """``(doc_id, n_assign, n_access, n_hex, base_sha256, spans)`` per row of ``docs``, over whole texts.
 
@@ -195,7 +211,7 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GA
     points with the end excluded, ordered by start and kind; ``base_sha256``
     is the hash of those that the fixed patterns found. Strings that only a
     learnt format found have kind ``format``. Each automaton learns from at most
-    ``examples`` strings, picked by their hash.
+    ``examples`` strings, picked by their format and hash.
 
     Missing and empty texts have no spans. Repeated rows are scanned each, and
     an empty table gives no rows.
@@ -214,9 +230,7 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GA
     def values(column: str, *keys: str) -> DataFrame:
         return found.select(F.explode(column).alias("x")).select(*(f"x.{k}" for k in (*keys, "value"))).distinct()
 
-    labelled = values("base", "kind")
-    some = {kind: [r.value for r in labelled.where(F.col("kind") == kind)
-                   .orderBy(F.xxhash64("value"), "value").limit(examples).collect()] for kind in KINDS}
+    some = draw_examples(values("base", "kind"), examples)
     others = [r.value for r in values("others").orderBy(F.xxhash64("value"), "value").limit(10 * examples).collect()]
     formats = learn_formats(some, others)
 
