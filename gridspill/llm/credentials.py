@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import log, sqrt
 
 import pandas as pd
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspill.llm.shipping import ship_code
-from gridspill.llm.tables import text_key
 from gridspill.sources.store import cut_lineage
 
 # Kinds in the order of their spans: pattern, group that holds the credential, its least length.
@@ -35,8 +35,8 @@ LEARNT = "format"
 # Runs long enough for a hex credential; shorter ones need no look.
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 HINT = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
-# A string that could be a credential has at least 16 characters, a digit and a letter among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Any run of the characters and least length that the kinds allow could be a credential; a last dot ends a sentence.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{7,}[A-Za-z0-9+/_=-]")
 # Examples per kind that an automaton learns from.
 EXAMPLES = 400
 # Significance of the test by which states are told apart.
@@ -159,35 +159,46 @@ class Formats:
 
     def gain(self, text: str) -> float:
         """Log-likelihood per character that the best automaton has over ordinary strings."""
-        seen = classes(text)
+        return self.gain_of_classes(classes(text))
+
+    def gain_of_classes(self, seen: str) -> float:
         plain = sum(log((self.ordinary[a + b] + 1) / (self.ordinary[a] + 8)) for a, b in zip("^" + seen, seen + "$"))
         best = max((a.log_likelihood(seen) for a in self.automata.values()), default=float("-inf"))
         return (best - plain) / len(seen)
 
 
-def learn_formats(examples: dict[str, list[str]], others: list[str]) -> Formats:
-    """Infer an automaton for each kind with at least ten examples."""
-    ordinary: Counter = Counter()
-    for text in map(classes, others):
-        ordinary.update(a + b for a, b in zip("^" + text, text + "$"))
-        ordinary.update("^" + text)
+def count_pairs(texts: Iterable[str]) -> Counter:
+    """How often the strings have each class, and each pair of classes; ``^`` starts a string and ``$`` ends it."""
+    pairs: Counter = Counter()
+    for seen, times in Counter(map(classes, texts)).items():
+        for a, b in zip("^" + seen, seen + "$"):
+            pairs[a + b] += times
+            pairs[a] += times
+    return pairs
+
+
+def learn_formats(examples: dict[str, list[str]], others: Iterable[str] | Counter) -> Formats:
+    """Infer an automaton for each kind with at least ten examples; ``others`` are ordinary strings or their pairs."""
     return Formats({kind: Automaton([classes(t) for t in texts]) for kind, texts in examples.items()
-                    if len(texts) >= 10}, ordinary)
+                    if len(texts) >= 10}, others if isinstance(others, Counter) else count_pairs(others))
 
 
-SCAN = ("base array<struct<start: int, end: int, kind: string, value: string>>, "
-        "others array<struct<start: int, end: int, value: string>>")
+def candidates(text: str, base: list[tuple[int, int, str]]) -> list[re.Match]:
+    """Strings outside the base spans that could be credentials."""
+    found = CANDIDATE.finditer(text)
+    return [m for m in found if not any(a < m.end() and m.start() < b for a, b, _ in base)] if base else list(found)
 
 
-def scan(text: str | None) -> tuple[list[dict], list[dict]]:
-    """The base spans of a text, and its other strings that could be credentials."""
-    text = text or ""
-    base = base_spans(text)
-    found = [{"start": a, "end": b, "kind": kind, "value": KINDS[kind][0].match(text[a:b])[KINDS[kind][1]]}
-             for a, b, kind in base]
-    others = [{"start": m.start(), "end": m.end(), "value": m[0]} for m in CANDIDATE.finditer(text)
-              if not any(a < m.end() and m.start() < b for a, b, _ in base)]
-    return found, others
+def survey(texts: Iterable[str | None]) -> list[tuple[str, str, int]]:
+    """``(kind, value, times)`` of the labelled credentials, and of class pairs of all other candidates without a kind."""
+    labelled, others = Counter(), []
+    for text in texts:
+        base = base_spans(text or "")
+        for a, b, kind in base:
+            pattern, group, _ = KINDS[kind]
+            labelled[kind, pattern.match(text[a:b])[group]] += 1
+        others += [m[0] for m in candidates(text or "", base)]
+    return [(*k, n) for k, n in labelled.items()] + [("", pair, n) for pair, n in count_pairs(others).items()]
 
 
 def draw_examples(labelled: DataFrame, examples: int) -> dict[str, list[str]]:
@@ -218,33 +229,33 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GA
     """
     ship_code(docs.sparkSession)
 
-    @F.pandas_udf(SCAN)
-    def look(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([scan(t) for t in texts], columns=["base", "others"])
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(survey(batch["text"]), columns=["kind", "value", "times"])
 
-    # Small rows: texts are left behind, only strings like credentials go on.
-    found = cut_lineage(docs.select("doc_id", text_key(docs["text"]).alias("text_key"),
-                                    look(docs["text"]).alias("found")).select("doc_id", "text_key", "found.*"))
-
-    def values(column: str, *keys: str) -> DataFrame:
-        return found.select(F.explode(column).alias("x")).select(*(f"x.{k}" for k in (*keys, "value"))).distinct()
-
-    some = draw_examples(values("base", "kind"), examples)
-    others = [r.value for r in values("others").orderBy(F.xxhash64("value"), "value").limit(10 * examples).collect()]
-    formats = learn_formats(some, others)
+    # Small rows: texts are left behind, only labelled strings and counts go on.
+    found = cut_lineage(docs.select("text").mapInPandas(look, "kind string, value string, times long")
+                        .groupBy("kind", "value").agg(F.sum("times").alias("times")))
+    some = draw_examples(found.where("kind != ''").select("kind", "value"), examples)
+    # One row per pair of classes, under a hundred.
+    pairs = Counter({r.value: r.times for r in found.where("kind = ''").collect()})
+    formats = learn_formats(some, pairs)
 
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
-    def judge(base: pd.Series, others: pd.Series) -> pd.DataFrame:
-        rows = []
-        for known, more in zip(base, others, strict=True):
-            spans = [(s["start"], list(KINDS).index(s["kind"]), f"{s['kind']}:{s['start']}:{s['end']}") for s in known]
-            digest = hashlib.sha256(",".join(t for _, _, t in sorted(spans)).encode()).hexdigest()
-            kinds = Counter(s["kind"] for s in known)
-            spans += [(s["start"], len(KINDS), f"{LEARNT}:{s['start']}:{s['end']}") for s in more
-                      if formats.gain(s["value"]) >= gain]
-            rows.append((kinds["assign"], kinds["access"], kinds["hex"], digest,
-                         ",".join(t for _, _, t in sorted(spans))))
-        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-
-    return found.select("doc_id", judge("base", "others").alias("judged")).select("doc_id", "judged.*")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # The gain depends on the classes only, which many strings share.
+        fits = lru_cache(1 << 16)(lambda seen: formats.gain_of_classes(seen) >= gain)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                base = base_spans(text or "")
+                spans = [(a, list(KINDS).index(kind), f"{kind}:{a}:{b}") for a, b, kind in base]
+                digest = hashlib.sha256(",".join(t for _, _, t in sorted(spans)).encode()).hexdigest()
+                kinds = Counter(kind for _, _, kind in base)
+                spans += [(m.start(), len(KINDS), f"{LEARNT}:{m.start()}:{m.end()}")
+                          for m in candidates(text or "", base) if fits(classes(m[0]))]
+                rows.append((kinds["assign"], kinds["access"], kinds["hex"], digest,
+                             ",".join(t for _, _, t in sorted(spans))))
+            yield pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+
+    return docs.select("doc_id", judge("text").alias("judged")).select("doc_id", "judged.*")
