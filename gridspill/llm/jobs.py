@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspill.llm import (credentials, exact_dedup, language, line_frequency, mixing, packing, simhash,
-                           token_counts, toxicity)
+from gridspill.llm import (credentials, exact_dedup, language, line_frequency, merkle, mixing, neighbours,
+                           packing, simhash, token_counts, toxicity)
 from gridspill.llm.tables import read_table
 
+# What a document's digest in the manifest covers.
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def fold(folds: int) -> Column:
     """Which of ``folds`` parts of the data an id belongs to."""
@@ -70,3 +73,17 @@ def identify_document_languages(spark: SparkSession, source_dir: str) -> DataFra
     docs, held_out = read_table(spark, source_dir, "documents"), fold(4) == 2
     model = language.train(docs.where(~held_out))
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digest of every document and its proof to the root of the data set, with a subtree per language."""
+    docs = read_table(spark, source_dir, "documents")
+    rows = docs.select("doc_id", "lang", merkle.leaf_digest(*MANIFEST_COLUMNS).alias("leaf"))
+    return merkle.build_manifest(rows, "leaf", "lang", "doc_id")
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector, to inspect an embedding and to judge faster indexes."""
+    vectors = neighbours.usable(read_table(spark, source_dir, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0)).select(
+        "query_id", "rank", "vec_id", "score")
