@@ -5,7 +5,8 @@ letters long) that both contain. The kernel is approximated from landmark texts
 (Nystroem), and ridge regression in that space learns one score per language
 against all others. The kernel is linear in the presence of sequences, so the
 landmarks fold into one matrix, and a batch of texts is scored by one matrix
-product. Long texts are scored window by window and averaged over their length.
+product. Long texts are read window by window: in training, the windows of a text
+share its weight, and its score is their average.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspill.llm.sampling import chosen, share_per_class
 from gridspill.llm.shipping import ship_code
+from gridspill.sources.store import cut_lineage
 
 # Hash buckets for character sequences.
 BUCKET_BITS = 14
@@ -33,6 +35,8 @@ UNKNOWN = "und"
 SPACE = 32
 # Windows scored in one matrix product.
 ROWS = 256
+# Labelled texts that a training task sums up.
+TEXTS_PER_TASK = 1000
 
 
 @cache
@@ -97,54 +101,74 @@ class LanguageModel:
                  for k, (b, n) in enumerate(zip(best, total, strict=True))])
 
 
-def fit(seen: np.ndarray, names: list[str], landmarks: int = LANDMARKS,
-        ridge: float = RIDGE) -> LanguageModel:
-    """Kernel ridge regression, one language against the rest, on Nystroem features.
-
-    ``seen`` has a row of bucket marks for each text, ``names`` its language.
-    Every ``n``-th row is a landmark.
-    """
-    languages = sorted(set(names))
-    if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
-    unit = seen / np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
-    marks = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
-    usable = values > 1e-6 * values.max()
-    root = vectors[:, usable] / np.sqrt(values[usable])
-    features = (unit @ marks.T) @ root
-    target = np.where(np.array(names)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
-    # Every language weighs the same, however many of its texts are labelled.
-    weight = 1 / np.array([names.count(n) for n in languages])[np.searchsorted(languages, names)]
-    square = features.T @ (features * weight[:, None]) + ridge * np.eye(features.shape[1]) / len(unit)
-    solved = np.linalg.solve(square, features.T @ (target * weight[:, None]))
-    return LanguageModel(languages, (marks.T @ (root @ solved)).astype(np.float32))
+def marks(texts: list[np.ndarray]) -> np.ndarray:
+    """A row of unit length for each window: which character sequences it contains."""
+    seen = np.zeros((len(texts), 1 << BUCKET_BITS), np.float32)
+    for row, part in zip(seen, texts, strict=True):
+        presence(part, row)
+    return seen / np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
 
 
 def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageModel:
-    """Learn from ``labelled(doc_id, text, lang)``; rows without text or language are left out.
+    """Learn from ``labelled(doc_id, text, lang)``; rows without id, text or language are left out.
 
-    At most about ``max_labelled`` texts per language are read, picked by a hash
-    of the id, and one window of each counts. Without rows, every text is ``und``.
+    At most about ``max_labelled`` texts per language are read, picked by a hash of the id, and all of each.
+    The tasks add up products with the landmarks, so the driver holds a small matrix per task and a row per
+    language, however long the texts. Without rows, every text is ``und``.
     """
     ship_code(labelled.sparkSession)
     named = labelled.where("lang is not null and text is not null and doc_id is not null")
     shares = share_per_class(named.select("lang"), "lang", max_labelled)
-    picked = named.where(chosen(F.col("doc_id"), F.col("lang"), shares)).select("doc_id", "text", "lang")
+    picked = cut_lineage(named.where(chosen(F.col("doc_id"), F.col("lang"), shares)).select("doc_id", "text", "lang"))
+    counts = {r["lang"]: r["count"] for r in picked.groupBy("lang").count().collect()}
+    languages = sorted(counts)
+    if not languages:
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
+
+    # Landmarks: one window of each of some texts, as many from every language.
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
+    chosen_texts = (picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LANDMARKS)
+                    .select("place", "lang", F.xxhash64("doc_id").alias("draw"), "text"))
+
+    def window(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [windows(code_points(text)) for text in batch["text"]]
+            yield batch[["place", "lang"]].assign(
+                text=["".join(map(chr, p[draw % len(p)])) for p, draw in zip(parts, batch["draw"], strict=True)])
+
+    landmarks = chosen_texts.mapInPandas(window, "place int, lang string, text string").orderBy(
+        "place", "lang").limit(LANDMARKS).toPandas()["text"]
+    beside = marks([code_points(text) for text in landmarks])
+    values, vectors = np.linalg.eigh((beside @ beside.T).astype(float))
+    usable = values > 1e-6 * values.max()
+    root = vectors[:, usable] / np.sqrt(values[usable])
+    size, texts = root.shape[1], list(landmarks)
 
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        beside, square, sums = marks([code_points(text) for text in texts]), np.zeros((size, size)), {}
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                parts, seen = windows(code_points(text)), np.zeros(1 << BUCKET_BITS, np.uint8)
-                presence(parts[doc_id % len(parts)], seen)
-                rows.append(np.packbits(seen).tobytes())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "seen": rows})
-
-    rows = picked.mapInPandas(mark, "doc_id long, lang string, seen binary").toPandas()
-    rows = rows.sort_values(["doc_id", "lang"])
-    bits = np.frombuffer(b"".join(rows.seen), np.uint8).reshape(len(rows), (1 << BUCKET_BITS) // 8)
-    return fit(np.unpackbits(bits, axis=1).astype(np.float32), rows.lang.tolist())
+            for text, lang in zip(batch["text"], batch["lang"], strict=True):
+                parts = windows(code_points(text))
+                # Every language weighs the same, and every text of a language.
+                weight = 1 / counts[lang] / len(parts)
+                for at in range(0, len(parts), ROWS):
+                    features = (marks(parts[at:at + ROWS]) @ beside.T) @ root
+                    square += features.T @ features * weight
+                    sums[lang] = sums.get(lang, 0) + features.sum(axis=0) * weight
+        yield pd.DataFrame({"lang": [None, *sums], "total": [square.tobytes(), *(v.tobytes() for v in sums.values())]})
+
+    square, sums = np.zeros((size, size)), {lang: np.zeros(size) for lang in languages}
+    tasks = -(-sum(counts.values()) // TEXTS_PER_TASK)
+    for row in picked.repartition(tasks).mapInPandas(add, "lang string, total binary").toLocalIterator():
+        total = np.frombuffer(row["total"])
+        if row["lang"] is None:
+            square += total.reshape(size, size)
+        else:
+            sums[row["lang"]] += total
+    # One language against the rest: targets are 1 for its texts and -1 for all others.
+    targets = np.stack([2 * sums[lang] for lang in languages], axis=1) - sum(sums.values())[:, None]
+    solved = np.linalg.solve(square + RIDGE * np.eye(size) / sum(counts.values()), targets)
+    return LanguageModel(languages, (beside.T @ (root @ solved)).astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

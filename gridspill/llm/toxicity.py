@@ -1,11 +1,12 @@
 """Find toxic passages and score documents by them.
 
-Training compares how many toxic and clean labelled texts each word stem
-occurs in: log-odds with a Dirichlet prior taken from their overall frequency.
+Words are read in pieces of a few letters, so that an ending weighs apart from its
+stem; every letter is in a piece. Training compares how many toxic and clean labelled texts
+each piece occurs in: log-odds with a Dirichlet prior taken from their overall frequency.
 Scoring walks over a text once and finds every maximal-scoring passage, a run
-of words that no longer or shorter run beats. Long texts have high passages by
+of pieces that no longer or shorter run beats. Long texts have high passages by
 chance, so passages are judged as extreme values: a passage of score s among n
-words has K n exp(-lambda s) chance equals. The evidence of all passages
+pieces has K n exp(-lambda s) chance equals. The evidence of all passages
 rarer than chance, summed, is turned into a probability.
 """
 
@@ -27,23 +28,48 @@ from gridspill.llm.shipping import ship_code
 from gridspill.llm.tables import text_key
 from gridspill.sources.store import cut_lineage
 
-WORD = re.compile(r"\w+")
-# Leading letters that identify a word; endings vary too much to be learnt.
-STEM = 5
+# A word is read in pieces of at most 5 letters, from its start on.
+PIECE = re.compile(r"\w{1,5}")
+# Runs of letters without word starts to count from: scripts written without spaces (Thai, Lao, Burmese,
+# Khmer, Japanese, Chinese), and words too long to be one.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+|\w{40,}")
 # Labelled documents per class that training reads at most.
 MAX_LABELLED = 10_000
-# Stems the model keeps at most, those furthest from chance first.
-MAX_STEMS = 20_000
-# Standard errors taken off a stem's log-odds.
+# Pieces the model keeps at most, those furthest from chance first.
+MAX_PIECES = 20_000
+# Standard errors taken off a piece's log-odds.
 CAUTION = 2.0
 # Weight of the prior against the counts.
 PRIOR = 0.1
-# Subtracted for each word without significant log-odds.
+# Subtracted for each piece without significant log-odds.
 DRIFT = 0.05
 
 
-def stems(text: str | None) -> list[str]:
-    return [w[:STEM] for w in WORD.findall((text or "").lower())]
+def lowered(text: str | None) -> str:
+    """The text in lower case, with every letter at its place."""
+    low = (text or "").lower()
+    return low if len(low) == len(text or "") else "".join(c.lower()[0] for c in text)
+
+
+def places(text: str) -> list[tuple[int, int]]:
+    """Where the pieces of a lower-case text start and end.
+
+    Runs without word starts give a piece at every letter: pairs in scripts without spaces, else five letters.
+    """
+    found, at = [], 0
+    for run in UNSPACED.finditer(text):
+        found += [m.span() for m in PIECE.finditer(text, at, run.start())]
+        at, width = run.end(), 5 if run[0][0] < "\u0e00" else 2
+        found += [(k, min(k + width, at)) for k in range(run.start(), max(run.start() + 1, at - width + 1))]
+    return found + [m.span() for m in PIECE.finditer(text, at)]
+
+
+def pieces(text: str | None) -> list[str]:
+    """All pieces of a text, in order."""
+    text = lowered(text)
+    if UNSPACED.search(text):
+        return [text[a:b] for a, b in places(text)]
+    return PIECE.findall(text)
 
 
 def passages(scores: np.ndarray, drift: float = DRIFT) -> list[tuple[int, int, float]]:
@@ -77,7 +103,7 @@ def passages(scores: np.ndarray, drift: float = DRIFT) -> list[tuple[int, int, f
 
 @dataclass
 class ToxicityModel:
-    """Log-odds by stem, the constants of chance scores, and the final calibration."""
+    """Log-odds by piece, the constants of chance scores, and the final calibration."""
 
     weights: dict[str, float] = field(default_factory=dict)
     decay: float = 1.0
@@ -86,8 +112,8 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
-        """The number of words and the maximal passages, in words."""
-        words = stems(text)
+        """The number of pieces and the maximal passages, counted in pieces."""
+        words = pieces(text)
         if self.weights.keys().isdisjoint(words):
             return len(words), []
         scores = np.fromiter((self.weights.get(w, 0.0) for w in words), float, len(words))
@@ -108,10 +134,10 @@ class ToxicityModel:
 
 
 def log_odds(counts: pd.DataFrame, totals: tuple[int, int], prior: float = PRIOR) -> pd.DataFrame:
-    """Add ``weight`` and ``z`` to stems with counts ``toxic`` and ``clean``.
+    """Add ``weight`` and ``z`` to pieces with counts ``toxic`` and ``clean``.
 
     The weight is the end of the log-odds' error range that is nearer to zero,
-    so stems seen in few texts count less.
+    so pieces seen in few texts count less.
 
     The Dirichlet prior adds to either class what ``prior`` times all texts
     would bring if toxic and clean texts used the same words.
@@ -128,7 +154,7 @@ def log_odds(counts: pd.DataFrame, totals: tuple[int, int], prior: float = PRIOR
 
 
 def chance_decay(kept: pd.DataFrame, n_clean: int) -> float:
-    """Lambda: the positive root of E[exp(lambda * score)] = 1 over words of clean texts."""
+    """Lambda: the positive root of E[exp(lambda * score)] = 1 over pieces of clean texts."""
     share = (kept.clean.to_numpy() + 0.5) / (n_clean + 0.5 * len(kept) + 1)
     weight = kept.weight.to_numpy()
 
@@ -161,11 +187,13 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """Learn from ``labels(doc_id, toxic)`` and the texts of ``docs``.
 
     At most about ``max_labelled`` documents of each class are read; a hash of
-    the id picks them. Without labels of both classes every text scores 0.
+    the id picks them. A document labelled both toxic and clean counts as toxic. At
+    most 20,000 pieces are kept, those that tell the classes apart best. Without labels
+    of both classes every text scores 0.
     """
     ship_code(docs.sparkSession)
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
-        "doc_id is not null and toxic in (0, 1)").dropDuplicates(["doc_id"])
+        "doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     shares = share_per_class(labels, "toxic", max_labelled)
     if len(shares) < 2:
         return ToxicityModel(intercept=-30.0)
@@ -177,26 +205,26 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                seen[toxic].update(set(stems(text)))
+                seen[toxic].update(set(pieces(text)))
             words = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame({"stem": words, "toxic": [seen[1][w] for w in words],
+            yield pd.DataFrame({"piece": words, "toxic": [seen[1][w] for w in words],
                                 "clean": [seen[0][w] for w in words]})
 
-    counts = cut_lineage(sample.mapInPandas(count, "stem string, toxic long, clean long")
-                         .groupBy("stem").agg(F.sum("toxic").alias("toxic"),
+    counts = cut_lineage(sample.mapInPandas(count, "piece string, toxic long, clean long")
+                         .groupBy("piece").agg(F.sum("toxic").alias("toxic"),
                                               F.sum("clean").alias("clean")))
-    n_stems, n_toxic, n_clean = counts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0)),
+    n_pieces, n_toxic, n_clean = counts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0)),
                                            F.coalesce(F.sum("clean"), F.lit(0))).first()
     if not n_toxic or not n_clean:
         return ToxicityModel(intercept=-30.0)
-    # The stems most typical of toxic texts, then those most typical of clean ones.
+    # The pieces most typical of toxic texts, then those most typical of clean ones.
     gap = F.col("toxic") / n_toxic - F.col("clean") / n_clean
     spread = F.sqrt((F.col("toxic") + F.col("clean")) / (n_toxic + n_clean))
-    typical = counts.orderBy(F.desc(F.abs(gap / spread)), "stem").limit(MAX_STEMS).toPandas()
-    # Among so many stems, the largest of as many chance values would lie near this.
-    significant = sqrt(2 * log(n_stems))
+    typical = counts.orderBy(F.desc(F.abs(gap / spread)), "piece").limit(MAX_PIECES).toPandas()
+    # Among so many pieces, the largest of as many chance values would lie near this.
+    significant = sqrt(2 * log(n_pieces))
     kept = log_odds(typical, (n_toxic, n_clean)).query("abs(z) >= @significant")
-    model = ToxicityModel(dict(zip(kept.stem, kept.weight.astype(float), strict=True)),
+    model = ToxicityModel(dict(zip(kept.piece, kept.weight.astype(float), strict=True)),
                           chance_decay(kept, n_clean))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -218,8 +246,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, text_key, score, predicted, passages)`` per row of ``docs``, over whole texts.
 
-    ``passages`` lists the toxic passages as ``start`` and ``end`` in words and
-    their ``score``. Missing and empty texts have no passage and score as texts
+    ``passages`` lists the toxic passages as ``start`` and ``end`` in characters (the end
+    excluded) and their ``score``. Missing and empty texts have no passage and score as texts
     without evidence do. Repeated rows score alike; an empty table gives no rows.
     """
     ship_code(docs.sparkSession)
@@ -230,8 +258,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for text in texts:
                 n_words, runs = model.scan(text)
                 scores.append(model.probability(model.evidence(n_words, [s for _, _, s in runs])))
-                found.append([{"start": a, "end": b, "score": s} for a, b, s in runs
-                              if model.evidence(n_words, [s]) > 0])
+                runs = [run for run in runs if model.evidence(n_words, [run[2]]) > 0]
+                at = places(lowered(text)) if runs else []
+                found.append([{"start": at[a][0], "end": at[b - 1][1], "score": s} for a, b, s in runs])
             yield pd.DataFrame({"score": scores, "passages": found})
 
     judged = docs.select("doc_id", text_key(docs["text"]).alias("text_key"),
