@@ -53,11 +53,12 @@ def curtailed_regions(spark: SparkSession, source_dir: str, until: dt.datetime |
     return seen.join(feeds.grid_zones(spark, source_dir), "zone").select("region").distinct()
 
 
-def generation_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly generation and load per region over all report days."""
+def generation_load(spark: SparkSession, source_dir: str, since: dt.datetime | None = None,
+                    until: dt.datetime | None = None) -> DataFrame:
+    """Hourly generation and load per region over all report days, or over the hours in [since, until)."""
     pin_utc(spark)
-    return ingest.build_generation_load(feeds.fuel_mix(spark, source_dir),
-                                        feeds.system_load(spark, source_dir))
+    return ingest.build_generation_load(starting_within(feeds.fuel_mix(spark, source_dir), since, until),
+                                        starting_within(feeds.system_load(spark, source_dir), since, until))
 
 
 def weather(spark: SparkSession, source_dir: str) -> DataFrame:

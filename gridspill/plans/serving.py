@@ -75,7 +75,8 @@ def forecast_serving_bundle(spark: SparkSession, source_dir: str, home_kwh_per_d
                               since=start - dt.timedelta(days=HEATMAP_DAYS + 1))
     regions = cut_lineage(inputs.curtailed_regions(spark, source_dir, start))
     model = forecast.load_or_train(spark, source_dir, store, settings, test_days, as_of_day)
-    fc = forecast.build_forecast(model, curt, inputs.generation_load(spark, source_dir),
+    fc = forecast.build_forecast(model, curt, inputs.generation_load(
+                                     spark, source_dir, start - dt.timedelta(hours=forecast.GRID_HISTORY_H), start),
                                  inputs.weather_forecast(spark, source_dir),
                                  inputs.zones(spark, source_dir),
                                  feeds.plants(spark, source_dir), as_of_day, tz, regions)

@@ -32,6 +32,13 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or rewritten; reads no columns."""
+    file = F.xxhash64(*(f"_metadata.{part}" for part in ("file_path", "file_size", "file_modification_time")))
+    files = read_raw(spark, source_dir, name).select(file.alias("file")).distinct()
+    return "-".join(str(x) for x in files.agg(F.count("*"), F.bit_xor("file")).first())
+
+
 def trailing_days(as_of: dt.date | str, n_days: int) -> tuple[dt.date, dt.date]:
     """The N + 1 days ending the day before ``as_of``: (as_of - N - 1, as_of - 1)."""
     as_of = as_date(as_of)
