@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridspill import schemas
 from gridspill.functions import columns as C
-from gridspill.operators import timeseries
+from gridspill.operators import nearest, timeseries
 from gridspill.operators.hourly import with_region
 from gridspill.plans import ingest, inputs
 from gridspill.session import GRID_TIME_ZONE, pin_utc
@@ -33,6 +33,31 @@ def region_weather(weather: DataFrame, zones: DataFrame) -> DataFrame:
             .agg(*[F.avg(c).alias(c) for c in schemas.WEATHER_VALUE_COLUMNS]))
 
 
+def build_zone_weather_filled(weather: DataFrame, zones: DataFrame) -> DataFrame:
+    """Hourly weather of every zone: its own row, else that of the nearest zone with a row at that hour.
+
+    An hour counts if any zone has a row for it. Values are taken from one row as they are, so a missing value of a
+    row stays missing.
+    """
+    weather = cut_lineage(weather)
+    places = zones.select("zone", "latitude", "longitude")
+    hours = weather.select("timestamp").distinct()
+    first, last = weather.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).first()
+    spine = places.withColumn("timestamp", C.hour_spine(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp")))
+    wanted = spine.join(hours, "timestamp", "left_semi").join(weather, ["zone", "timestamp"], "left_anti")
+    lent = nearest.nearest_places(wanted, weather.join(places, "zone"), "timestamp", "zone")
+    values = ["source_zone", "distance_km", *schemas.WEATHER_VALUE_COLUMNS]
+    own = weather.join(places, "zone", "left_semi").withColumns({"source_zone": F.col("zone"), "distance_km": F.lit(0.0)})
+    filled = lent.withColumnRenamed("source", "source_zone").join(
+        weather.withColumnRenamed("zone", "source_zone"), ["source_zone", "timestamp"])
+    return own.select("zone", "timestamp", *values).unionByName(filled.select("zone", "timestamp", *values))
+
+
+def zone_weather_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather for every zone and hour, so that no curtailed energy drops out of weather joins."""
+    return build_zone_weather_filled(inputs.weather(spark, source_dir), inputs.zones(spark, source_dir))
+
+
 def build_aligned(curt: DataFrame, gen: DataFrame, rweather: DataFrame) -> DataFrame:
     """One row per region and hour present in curtailment, generation-load and weather."""
     return (curt.join(gen, KEY).join(rweather, KEY)

@@ -58,9 +58,12 @@ def _pending_days(spark: SparkSession, report: DataFrame, tables: TableStore, lo
 
 
 def _record_days(spark: SparkSession, tables: TableStore, log_name: str,
-                 days: list[dt.date], rows: int) -> None:
-    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entries = spark.createDataFrame([(d, rows, stamp) for d in days],
+                 days: list[dt.date], rows: int, added: dict[dt.date, int] | None = None) -> None:
+    """Log finished days with the table's row count; ``added`` tells how many rows each day brought."""
+    stamp, added, counts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), added or {}, {}
+    for d in sorted(days, reverse=True):
+        counts[d], rows = rows, rows - added.get(d, 0)
+    entries = spark.createDataFrame([(d, counts[d], stamp) for d in days],
                                     "report_date date, table_rows long, recorded_at timestamp")
     tables.append(entries, log_name)
 
@@ -83,7 +86,9 @@ def append_report_days(spark: SparkSession, source_dir: str, store: str | None =
         hourly.with_region(batch, feeds.grid_zones(spark, source_dir)),
         ["report_date", "region"])
     n = tables.write_partitions(rows, DAILY_TABLE, ["report_date"])
-    _record_days(spark, tables, DAILY_LOG, pending, n)
+    added = {r["report_date"]: r["count"] for r in tables.read(DAILY_TABLE).where(
+        F.col("report_date").isin(pending)).groupBy("report_date").count().collect()}
+    _record_days(spark, tables, DAILY_LOG, pending, n, added)
     log.info("daily append: %d report days, table now %d rows", len(pending), n)
     return n
 
@@ -148,6 +153,67 @@ def curtailment_upsert_merge(spark: SparkSession, source_dir: str,
     return TableStore(spark, store, source_dir).read(MERGED_TABLE).select(*schemas.CURTAILMENT_COLUMNS)
 
 
+# ----------------------------------------------------------------- generation and load
+
+PARTS_TABLE = "generation_load_parts"
+PARTS_LOG = "generation_load_parts_log"
+
+
+def _hour_parts(samples: DataFrame, feed: str, values: dict[str, str]) -> DataFrame:
+    """Samples, sums and counts of a feed per report day, region and hour; unlike means, they add up."""
+    sums = [column for out, source in values.items() for column in (
+        F.sum(C.missing_as_null(source)).alias(f"{out}_sum"), F.count(C.missing_as_null(source)).alias(f"{out}_n"))]
+    return samples.where("interval_start IS NOT NULL").groupBy(
+        "report_date", "region", C.hour_start("interval_start").alias("timestamp")).agg(
+        F.count("*").alias(f"{feed}_samples"), *sums)
+
+
+def merge_generation_days(spark: SparkSession, source_dir: str, store: str | None = None, days=None) -> None:
+    """Store what each report day not merged yet contributes to the hours of generation and load.
+
+    Only the raw rows of these days are read. ``days`` names days to merge, again if need be; a day's
+    contribution is one partition, which merging it again replaces.
+    """
+    pin_utc(spark)
+    tables = TableStore(spark, store, source_dir)
+    fuel, load = feeds.fuel_mix(spark, source_dir), feeds.system_load(spark, source_dir)
+    if days is None:
+        present = fuel.select("report_date").unionByName(load.select("report_date"))
+        pending = _pending_days(spark, present, tables, PARTS_LOG)
+    else:
+        pending = sorted(C.as_date(d) for d in days)
+    if not pending:
+        return
+    arrived = F.col("report_date").isin(pending)
+    parts = _hour_parts(fuel.where(arrived), "fuel", {"solar": "solar", "wind": "wind"}).join(
+        _hour_parts(load.where(arrived), "load", {"demand": "load_mw"}), ["report_date", "region", "timestamp"], "full")
+    n = tables.write_partitions(parts, PARTS_TABLE, ["report_date"])
+    _record_days(spark, tables, PARTS_LOG, pending, n)
+    log.info("generation and load: %d report days merged", len(pending))
+
+
+def merged_generation_load(parts: DataFrame) -> DataFrame:
+    """The hourly table from the contributions of all report days."""
+    summed = parts.groupBy("region", "timestamp").agg(
+        *(F.sum(c).alias(c) for c in parts.columns if c not in ("report_date", "region", "timestamp")))
+
+    def means(samples: str, names: tuple[str, ...]) -> DataFrame:
+        return summed.where(F.col(samples) > 0).select("region", "timestamp", *(
+            F.try_divide(f"{c}_sum", f"{c}_n").alias(f"{c}_mwh") for c in names))
+
+    return hourly.fill_and_join(means("fuel_samples", ("solar", "wind")), means("load_samples", ("demand",)),
+                                ["region"]).select(*schemas.GENERATION_LOAD_COLUMNS)
+
+
+def generation_load_merge(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Merge every pending report day and return the current hourly generation and load."""
+    merge_generation_days(spark, source_dir, store)
+    tables = TableStore(spark, store, source_dir)
+    if not tables.exists(PARTS_TABLE):
+        return ingest.build_generation_load(feeds.fuel_mix(spark, source_dir), feeds.system_load(spark, source_dir))
+    return merged_generation_load(cut_lineage(tables.read(PARTS_TABLE)))
+
+
 # ----------------------------------------------------------------- weather merge
 
 WEATHER_VERSIONED = (*schemas.WEATHER_COLUMNS, "fetched_at", "payload_id")

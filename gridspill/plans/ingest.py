@@ -184,9 +184,8 @@ def run_generation_load_backfill(spark: SparkSession, source_dir: str, first_day
     require_rows(load, "system_load")
     gaps = []
     # A region that only one of the feeds reports misses every day of the other.
-    regions = (feeds.read_raw(spark, source_dir, "fuel_mix").select(F.col("region").alias("series"))
-               .unionByName(feeds.read_raw(spark, source_dir, "system_load")
-                            .select(F.col("region").alias("series"))).distinct())
+    regions = cut_lineage(fuel.select(F.col("region").alias("series"))
+                          .unionByName(load.select(F.col("region").alias("series"))).distinct())
     for feed_name, df in (("fuel_mix", fuel), ("load", load)):
         first, last = report_bounds(df, first_day, last_day)
         gaps.append(missing_report_days(df.withColumnRenamed("region", "series"), regions,

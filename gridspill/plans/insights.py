@@ -64,9 +64,9 @@ def zone_root_cause(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_transmission_upgrade_rank(zone_hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Zones by energy lost to transmission limits, with the peak hour an upgrade would have to carry."""
-    lost = zone_hours.where("transmission_mwh > 0").groupBy("zone").agg(
-        F.sum("transmission_mwh").alias("transmission_mwh"), F.count("*").alias("hours"),
-        F.max("transmission_mwh").alias("peak_mwh"))
+    lost = zone_hours.groupBy("zone").agg(
+        F.sum("transmission_mwh").alias("transmission_mwh"), F.count_if(F.col("transmission_mwh") > 0).alias("hours"),
+        F.max("transmission_mwh").alias("peak_mwh")).where("transmission_mwh > 0")
     # One row per zone: a dimension's size, not the reports'.
     ranked = lost.withColumn("rank", F.rank().over(Window.orderBy(F.desc("transmission_mwh"))).cast("int"))
     return ranked.join(zones.select("zone", "region"), "zone", "left").select(
