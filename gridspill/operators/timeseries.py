@@ -116,6 +116,30 @@ def runs(df: DataFrame, keys: Sequence[str], member: Column, value: str,
                  F.max(value).alias("peak")))
 
 
+def constant_runs(df: DataFrame, keys: Sequence[str], value: str, ts: str = "timestamp") -> DataFrame:
+    """Add ``run_length``: how many successive rows of the key hold the same value as this one, itself included.
+
+    ``df`` has one row per key and time; gaps in time don't end a run. A row whose value is missing ends a run
+    and has no length. As in ``runs``, windows span a month, and the last value and start of earlier months are carried in.
+    """
+    rows = df.withColumn("_bucket", F.floor(F.unix_seconds(ts) / F.lit(RUN_BUCKET_H * HOUR_S)))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    months = Window.partitionBy(*keys).orderBy("_bucket")
+    ends = rows.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(value), ts).alias("_end")).select(
+        *keys, "_bucket", F.lag("_end").over(months).alias("_before"))
+    before = F.coalesce(F.lag(F.struct(value)).over(inside), F.col("_before"))
+    rows = rows.join(ends, [*keys, "_bucket"]).withColumn("_previous", before)
+    starts = F.col("_previous").isNull() | ~F.coalesce(F.col("_previous")[value] == F.col(value), F.lit(False))
+    rows = rows.withColumn("_start", F.when(starts, F.col(ts))).withColumn(
+        "_local", F.max("_start").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    carry = rows.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_last")).select(
+        *keys, "_bucket", F.max("_last").over(months.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    rows = rows.join(carry, [*keys, "_bucket"]).withColumn("_run", F.coalesce("_local", "_carried"))
+    lengths = rows.where(F.col(value).isNotNull()).groupBy(*keys, "_run").agg(F.count("*").alias("run_length"))
+    return rows.join(lengths, [*keys, "_run"], "left").select(
+        *df.columns, F.when(F.col(value).isNotNull(), F.col("run_length")).alias("run_length"))
+
+
 def peak_window(df: DataFrame, keys: Sequence[str], value: str,
                 ts: str = "timestamp") -> DataFrame:
     """Per key, the run of hours around the peak with every value at least half the peak.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridspill import schemas
 from gridspill.functions import columns as C
-from gridspill.operators import nearest, timeseries
+from gridspill.operators import asof, nearest, timeseries
 from gridspill.operators.hourly import with_region
 from gridspill.plans import ingest, inputs
 from gridspill.session import GRID_TIME_ZONE, pin_utc
@@ -418,6 +418,39 @@ def approx_distinct_curtailed_zones(spark: SparkSession, source_dir: str,
 
 # ----------------------------------------------------------------- grid balance
 
+def build_duck_curve(fuel: DataFrame, load: DataFrame, max_age_minutes: int = 15, tz: str = GRID_TIME_ZONE) -> DataFrame:
+    """Per region and local day, the lowest net load and the steepest three-hour climb after it, at 5-minute resolution.
+
+    A sample of solar and wind is compared with the region's latest load at most ``max_age_minutes`` old, as not
+    every region meters load as often. Loads of 0 or less are meter faults. Values are compared to 0.01 MW; the
+    earliest wins a tie.
+    """
+    def means(samples: DataFrame, **values: str) -> DataFrame:
+        return samples.where("interval_start IS NOT NULL").groupBy("region", F.col("interval_start").alias("timestamp")).agg(
+            *(F.avg(C.missing_as_null(source)).alias(name) for name, source in values.items()))
+
+    demand = means(load.where("load_mw > 0"), load="load_mw")
+    joined = asof.join_latest(means(fuel, solar="solar", wind="wind"), demand, ["region"], "timestamp", "load",
+                              max_age_minutes * 60)
+    net = cut_lineage(joined.select("region", "timestamp", (F.col("load") - F.col("solar") - F.col("wind")).alias("mw"))
+                      .where("mw IS NOT NULL"))
+    later = net.select("region", (F.col("timestamp") - C.hours(3)).alias("timestamp"), F.col("mw").alias("later_mw"))
+    rows = net.withColumn("day", C.local_date("timestamp", tz)).join(later, ["region", "timestamp"], "left")
+    low = rows.groupBy("region", "day").agg(F.min(F.struct(F.round("mw", 2), "timestamp", "mw")).alias("low")).select(
+        "region", "day", F.col("low.mw").alias("low_mw"), F.col("low.timestamp").alias("low_at"))
+    climb = F.col("later_mw") - F.col("mw")
+    steepest = rows.join(low, ["region", "day"]).where(F.col("timestamp") >= F.col("low_at")).groupBy("region", "day").agg(
+        F.min(F.when(climb.isNotNull(), F.struct(-F.round(climb, 2), "timestamp", climb.alias("climb")))).alias("best"))
+    return low.join(steepest, ["region", "day"]).select(
+        "region", "day", "low_mw", "low_at", F.col("best.climb").alias("climb_mw"), F.col("best.timestamp").alias("climb_start"))
+
+
+def duck_curve_daily(spark: SparkSession, source_dir: str, max_age_minutes: int = 15) -> DataFrame:
+    """Each day's duck curve: how deep net load falls at noon and how fast it climbs towards the evening."""
+    pin_utc(spark)
+    return build_duck_curve(feeds.fuel_mix(spark, source_dir), feeds.system_load(spark, source_dir), max_age_minutes)
+
+
 def net_load_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly net load (demand minus solar and wind) per region and its 3-hour ramp."""
     gen = inputs.generation_load(spark, source_dir)
@@ -722,3 +755,37 @@ SELECT zc.zone, CAST(count(*) AS BIGINT) AS curtailment_hours,
 FROM zc LEFT JOIN wx ON zc.zone = wx.zone AND zc.ts = wx.ts
 GROUP BY zc.zone
 """
+
+ZONE_WEATHER_FILLED_SQL = f"""
+WITH {WX},
+own AS (SELECT zone, ts, irradiance_w_m2, wind_speed_ms, temp_c, cloud_cover_pct FROM wx),
+p AS (SELECT a.zone, b.zone AS source_zone, CASE WHEN a.zone = b.zone THEN 0.0 ELSE 2 * 6371 * asin(sqrt(least(1,
+        sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude)) * cos(radians(b.latitude))
+        * sin(radians(b.longitude - a.longitude) / 2) ** 2))) END AS distance_km
+      FROM grid_zones a, grid_zones b),
+r AS (SELECT p.*, own.* EXCLUDE (zone), row_number() OVER (PARTITION BY p.zone, own.ts
+        ORDER BY p.zone <> p.source_zone, distance_km, source_zone) AS rn
+      FROM p JOIN own ON own.zone = p.source_zone)
+SELECT zone, ts AS timestamp, source_zone, distance_km, irradiance_w_m2, wind_speed_ms, temp_c, cloud_cover_pct
+FROM r WHERE rn = 1
+"""
+
+DUCK_CURVE_DAILY_SQL = """
+WITH f AS (SELECT region, timezone('UTC', interval_start) AS ts, avg(CASE WHEN NOT isnan(solar) THEN solar END) AS solar,
+             avg(CASE WHEN NOT isnan(wind) THEN wind END) AS wind FROM fuel_mix GROUP BY ALL),
+l AS (SELECT region, timezone('UTC', interval_start) AS ts, avg(load_mw) AS load FROM system_load
+      WHERE load_mw > 0 AND NOT isnan(load_mw) GROUP BY ALL),
+j AS (SELECT f.region, f.ts, l.load - f.solar - f.wind AS mw FROM f ASOF JOIN l ON f.region = l.region AND f.ts >= l.ts
+      WHERE f.ts - l.ts <= INTERVAL 15 MINUTE),
+n AS (SELECT a.region, a.ts, a.mw, b.mw - a.mw AS climb,
+        CAST(timezone('America/Los_Angeles', timezone('UTC', a.ts)) AS DATE) AS day
+      FROM j a LEFT JOIN j b ON a.region = b.region AND b.ts = a.ts + INTERVAL 3 HOUR WHERE a.mw IS NOT NULL),
+low AS (SELECT * FROM (SELECT region, day, mw AS low_mw, ts AS low_at,
+          row_number() OVER (PARTITION BY region, day ORDER BY round(mw, 2), ts) AS rn FROM n) WHERE rn = 1),
+up AS (SELECT * FROM (SELECT n.region, n.day, n.climb, n.ts, row_number() OVER (PARTITION BY n.region, n.day
+         ORDER BY round(n.climb, 2) DESC, n.ts) AS rn
+       FROM n JOIN low ON n.region = low.region AND n.day = low.day AND n.ts >= low.low_at WHERE n.climb IS NOT NULL)
+       WHERE rn = 1)
+SELECT low.region, low.day, low_mw, low_at, up.climb AS climb_mw, up.ts AS climb_start
+FROM low LEFT JOIN up ON low.region = up.region AND low.day = up.day
+"""

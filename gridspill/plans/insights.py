@@ -62,6 +62,43 @@ def zone_root_cause(spark: SparkSession, source_dir: str) -> DataFrame:
         inputs.zones(spark, source_dir))
 
 
+def build_zone_cause_shifts(zone_hours: DataFrame, zones: DataFrame, min_days: int, min_explained: float,
+                            tz: str = GRID_TIME_ZONE) -> DataFrame:
+    """Zones whose daily share of transmission-driven curtailment moved to a new level for good, and the day it did.
+
+    The split into two parts that leaves the least squared deviation is the shift; each part has ``min_days`` days
+    with curtailment at least. It counts if it explains ``min_explained`` of all deviation.
+    """
+    daily = zone_hours.groupBy("zone", C.local_date("timestamp", tz).alias("day")).agg(
+        F.sum("transmission_mwh").alias("t"), F.sum("total_curtailed_mwh").alias("n")).where("n > 0").select(
+        "zone", "day", (F.col("t") / F.col("n")).alias("share"))
+    # One row per zone and day, so a zone's whole history is small.
+    whole, order = Window.partitionBy("zone"), Window.partitionBy("zone").orderBy("day")
+    rows = daily.withColumns({"mean": F.avg("share").over(whole), "days": F.count("*").over(whole),
+                              "flat": F.max("share").over(whole) == F.min("share").over(whole)}).where("NOT flat")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("share") - F.col("mean")
+    rows = rows.withColumns({"spread": F.sum(apart * apart).over(whole), "n_before": F.count("*").over(earlier),
+                             "sum_before": F.coalesce(F.sum(apart).over(earlier), F.lit(0.0))})
+    # With deviations from the common mean, both parts' sums cancel out.
+    n, after = F.col("n_before"), F.col("days") - F.col("n_before")
+    explained = F.pow("sum_before", 2) * (F.lit(1.0) / n + F.lit(1.0) / after) / F.col("spread")
+    best = rows.where((n >= F.greatest(F.lit(min_days), F.lit(1))) & (after >= min_days)).select(
+        "zone", "day", F.col("mean") + F.col("sum_before") / n, F.col("mean") - F.col("sum_before") / after,
+        explained.alias("explained")).toDF("zone", "shift_day", "share_before", "share_after", "explained")
+    found = best.groupBy("zone").agg(F.min(F.struct(
+        -F.round("explained", 12), "shift_day", "share_before", "share_after", "explained")).alias("best"))
+    return found.where(F.col("best.explained") >= min_explained).join(zones.select("zone", "region"), "zone").select(
+        "zone", "region", *(f"best.{c}" for c in ("shift_day", "share_before", "share_after", "explained")))
+
+
+def zone_cause_shifts(spark: SparkSession, source_dir: str, min_days: int = 7, min_explained: float = 0.3) -> DataFrame:
+    """Where the main cause of curtailment changed for good, between transmission limits and oversupply."""
+    pin_utc(spark)
+    return build_zone_cause_shifts(ingest.build_zone_curtailment(feeds.curtailment_report(spark, source_dir)),
+                                   inputs.zones(spark, source_dir), min_days, min_explained)
+
+
 def build_transmission_upgrade_rank(zone_hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Zones by energy lost to transmission limits, with the peak hour an upgrade would have to carry."""
     lost = zone_hours.groupBy("zone").agg(
@@ -339,3 +376,20 @@ SELECT s.zone, z.region, curtailed_mwh, stored_mwh,
   stored_mwh / 400.0 AS full_cycles, CAST(rank() OVER (ORDER BY stored_mwh DESC) AS INTEGER) AS rank
 FROM s LEFT JOIN grid_zones z ON s.zone = z.zone
 """
+
+# With at least 7 days in either part, and 0.3 of the deviation explained.
+ZONE_CAUSE_SHIFTS_SQL = f"""
+WITH d AS (SELECT zone, CAST({_LOCAL.format(ts="timezone('UTC', interval_start)")} AS DATE) AS day,
+        coalesce(sum(curtailment_mwh) FILTER (lower(curtailment_reason) = 'local'), 0) / sum(curtailment_mwh) AS share
+      FROM curtailment_report WHERE interval_start IS NOT NULL AND NOT isnan(curtailment_mwh)
+      GROUP BY ALL HAVING sum(curtailment_mwh) > 0),
+s AS (SELECT a.zone, a.day, count(*) FILTER (b.day < a.day) AS n1, count(*) FILTER (b.day >= a.day) AS n2,
+        avg(b.share) FILTER (b.day < a.day) AS m1, avg(b.share) FILTER (b.day >= a.day) AS m2, avg(b.share) AS m
+      FROM d a JOIN d b ON a.zone = b.zone GROUP BY ALL HAVING max(b.share) > min(b.share)),
+e AS (SELECT s.zone, s.day, m1, m2, 1 - sum((d.share - CASE WHEN d.day < s.day THEN m1 ELSE m2 END) ** 2)
+        / sum((d.share - m) ** 2) AS explained
+      FROM s JOIN d ON s.zone = d.zone WHERE n1 >= 7 AND n2 >= 7 GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY round(explained, 12) DESC, day) AS rn FROM e)
+SELECT b.zone, z.region, b.day AS shift_day, m1 AS share_before, m2 AS share_after, explained
+FROM b JOIN grid_zones z ON b.zone = z.zone WHERE rn = 1 AND explained >= 0.3
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspill.functions import columns as C
-from gridspill.plans import insights
+from gridspill.plans import ingest, inputs, insights
 from gridspill.session import pin_utc
+from gridspill.sources.store import cut_lineage
 
 PLAN_COLUMNS = ("region string, timestamp timestamp, curtailed_mwh double, price_usd_per_mwh double, "
                 "charge_mwh double, discharge_mwh double, stored_mwh double")
@@ -102,3 +103,68 @@ def battery_schedule(spark: SparkSession, source_dir: str, power_mw: float, ener
     return build_battery_schedule(insights.baseline_forecast_48h(spark, source_dir, as_of),
                                   spark.read.parquet(f"{source_dir}/prices.parquet"), as_of, power_mw, energy_mwh,
                                   efficiency)
+
+
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """``(region, timestamp, price)``: each hour's price as last published; missing prices don't count."""
+    return prices.where(C.missing_as_null("price_usd_per_mwh").isNotNull()).groupBy(
+        "region", F.col("interval_start").alias("timestamp")).agg(
+        F.max(F.struct("published_at", "price_usd_per_mwh")).alias("latest")).select(
+        "region", "timestamp", F.col("latest.price_usd_per_mwh").alias("price"))
+
+
+def build_charge_window_value(windows: DataFrame, curt: DataFrame, prices: DataFrame, hours: int) -> DataFrame:
+    """What each charge window's energy was worth at the time, and sold in the dearest ``hours`` of the next 24.
+
+    The value at the time is null if an hour of the window has no price. Sales of equal price, to the cent, start early.
+    """
+    price = cut_lineage(latest_prices(prices))
+    hourly = windows.select("region", "day", C.hour_spine(F.col("window_start"), F.col("window_end") - C.hours(1))
+                            .alias("timestamp"))
+    energy = curt.select("region", "timestamp", "total_curtailed_mwh")
+    then = hourly.join(energy, ["region", "timestamp"]).join(price, ["region", "timestamp"], "left").groupBy(
+        "region", "day").agg(F.when(F.count("price") == F.count("*"), F.sum(F.col("total_curtailed_mwh") * F.col("price")))
+                             .alias("window_usd"))
+    # Each price counts for every run of hours that it is part of.
+    runs = price.select("region", "price", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(hours - 1)), lambda h: F.col("timestamp") - F.make_dt_interval(hours=h))).alias("sale_start"))
+    runs = runs.groupBy("region", "sale_start").agg(F.count("*").alias("n"), F.sum("price").alias("total")).where(
+        F.col("n") == hours).drop("n")
+    starts = windows.select("region", "day", C.hour_spine(F.col("window_end"), F.col("window_end") + C.hours(24 - hours))
+                            .alias("sale_start"))
+    sales = starts.join(runs, ["region", "sale_start"]).groupBy("region", "day").agg(
+        F.min(F.struct(-F.round("total", 2), "sale_start", "total")).alias("sale"))
+    sale_usd = F.col("free_mwh") * F.col("sale.total") / hours
+    return windows.join(then, ["region", "day"], "left").join(sales, ["region", "day"], "left").select(
+        *windows.columns, "window_usd", "sale.sale_start", sale_usd.alias("sale_usd"),
+        (sale_usd - F.col("window_usd")).alias("gain_usd"))
+
+
+def charge_window_value(spark: SparkSession, source_dir: str, hours: int = 4) -> DataFrame:
+    """Money that past charge windows would have earned, to judge whether storage pays."""
+    curt = inputs.curtailment(spark, source_dir, materialize=True)
+    return build_charge_window_value(cut_lineage(insights.build_charge_window_history(curt)), curt,
+                                     spark.read.parquet(f"{source_dir}/prices.parquet"), hours)
+
+
+# With a sale of 4 hours.
+CHARGE_WINDOW_VALUE_SQL = f"""
+WITH w AS ({insights.CHARGE_WINDOW_HISTORY_SQL}),
+p AS (SELECT region, timezone('UTC', interval_start) AS ts, price_usd_per_mwh AS price FROM (
+        SELECT *, row_number() OVER (PARTITION BY region, interval_start
+          ORDER BY published_at DESC, price_usd_per_mwh DESC) AS rn
+        FROM prices WHERE price_usd_per_mwh IS NOT NULL AND NOT isnan(price_usd_per_mwh)) WHERE rn = 1),
+h AS ({ingest.CURTAILMENT_BACKFILL_SQL}),
+v AS (SELECT w.region, w.day, CASE WHEN count(p.price) = count(*) THEN sum(h.total_curtailed_mwh * p.price) END AS usd
+      FROM w JOIN h ON h.region = w.region AND h.timestamp >= w.window_start AND h.timestamp < w.window_end
+      LEFT JOIN p ON p.region = h.region AND p.ts = h.timestamp GROUP BY ALL),
+r AS (SELECT a.region, a.ts, sum(b.price) AS total FROM p a JOIN p b ON a.region = b.region
+        AND b.ts >= a.ts AND b.ts < a.ts + INTERVAL 4 HOUR GROUP BY ALL HAVING count(*) = 4),
+s AS (SELECT w.region, w.day, r.ts, r.total, row_number() OVER (PARTITION BY w.region, w.day
+        ORDER BY round(r.total, 2) DESC, r.ts) AS rn
+      FROM w JOIN r ON r.region = w.region AND r.ts >= w.window_end AND r.ts <= w.window_end + INTERVAL 20 HOUR)
+SELECT w.*, v.usd AS window_usd, s.ts AS sale_start, w.free_mwh * s.total / 4 AS sale_usd,
+  w.free_mwh * s.total / 4 - v.usd AS gain_usd
+FROM w LEFT JOIN v ON v.region = w.region AND v.day = w.day
+LEFT JOIN s ON s.region = w.region AND s.day = w.day AND s.rn = 1
+"""

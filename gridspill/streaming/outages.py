@@ -91,3 +91,14 @@ def feed_outage_stream(spark: SparkSession, source_dir: str, deadline_minutes: i
     if not found:
         return spark.createDataFrame([], "feed string, region string, silent_from timestamp, silent_until timestamp")
     return feeds.union_batches(found).select(*OUTAGE_COLUMNS)
+
+
+# For a deadline of 60 minutes.
+FEED_OUTAGES_SQL = """
+WITH t AS (SELECT DISTINCT 'fuel_mix' AS feed, region, timezone('UTC', interval_start) AS ts FROM fuel_mix UNION
+           SELECT DISTINCT 'load', region, timezone('UTC', interval_start) FROM system_load),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY feed, region ORDER BY ts) AS later, max(ts) OVER (PARTITION BY feed) AS newest
+      FROM t)
+SELECT feed, region, ts AS silent_from, later AS silent_until FROM n
+WHERE coalesce(later, newest) - ts > INTERVAL 60 MINUTE
+"""

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("curtailment_report", "fuel_mix", "system_load", "weather_payloads", "plants",
-          "grid_zones")
+          "grid_zones", "prices")
 
 
 def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
