@@ -24,8 +24,8 @@ FLOOR_MWH = 10.0
 LARGE_MWH, FAR_HOURS = 50.0, 24
 # Known errors a kind needs before it is judged on its own.
 ENOUGH = 100
-# Error classes: fine near zero, a tenth of the error wide further out.
-FINENESS, STEEPNESS = 10.0, 20.0
+# Error classes: fine near zero, a twenty-fifth of the error wide further out.
+FINENESS, STEEPNESS = 25.0, 20.0
 
 
 def _class_of(error: Column) -> Column:
