@@ -32,7 +32,10 @@ from gridspill.sources.store import cut_lineage
 PIECE = re.compile(r"\w{1,5}")
 # Runs of letters without word starts to count from: scripts written without spaces (Thai, Lao, Burmese,
 # Khmer, Japanese, Chinese), and words too long to be one.
-UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+|\w{40,}")
+LONG_WORD = 40
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+|\w{%d,}" % LONG_WORD)
+# Finds texts that may have a run in such a script, much faster.
+FAR_SCRIPT = re.compile("[\u0e00-\u9fff]")
 # Labelled documents per class that training reads at most.
 MAX_LABELLED = 10_000
 # Pieces the model keeps at most, those furthest from chance first.
@@ -67,7 +70,7 @@ def places(text: str) -> list[tuple[int, int]]:
 def pieces(text: str | None) -> list[str]:
     """All pieces of a text, in order."""
     text = lowered(text)
-    if UNSPACED.search(text):
+    if (not text.isascii() and FAR_SCRIPT.search(text)) or max(map(len, text.split()), default=0) >= LONG_WORD:
         return [text[a:b] for a, b in places(text)]
     return PIECE.findall(text)
 
