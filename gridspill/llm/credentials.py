@@ -39,6 +39,8 @@ HINT = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{7,}[A-Za-z0-9+/_=-]")
 # Examples per kind that an automaton learns from.
 EXAMPLES = 400
+# Longest string that an automaton learns from, and whose gain is remembered; longer ones are still found and scored.
+LONGEST = 512
 # Significance of the test by which states are told apart.
 ALPHA = 0.05
 # Least gain in log-likelihood per character over ordinary strings.
@@ -167,10 +169,13 @@ class Formats:
         return (best - plain) / len(seen)
 
 
-def count_pairs(texts: Iterable[str]) -> Counter:
-    """How often the strings have each class, and each pair of classes; ``^`` starts a string and ``$`` ends it."""
+def pairs_of_classes(forms: Counter) -> Counter:
+    """How often strings have each class, and each pair of classes; ``^`` starts a string and ``$`` ends it.
+
+    ``forms`` tells how often each string of classes occurs.
+    """
     pairs: Counter = Counter()
-    for seen, times in Counter(map(classes, texts)).items():
+    for seen, times in forms.items():
         for a, b in zip("^" + seen, seen + "$"):
             pairs[a + b] += times
             pairs[a] += times
@@ -180,39 +185,55 @@ def count_pairs(texts: Iterable[str]) -> Counter:
 def learn_formats(examples: dict[str, list[str]], others: Iterable[str] | Counter) -> Formats:
     """Infer an automaton for each kind with at least ten examples; ``others`` are ordinary strings or their pairs."""
     return Formats({kind: Automaton([classes(t) for t in texts]) for kind, texts in examples.items()
-                    if len(texts) >= 10}, others if isinstance(others, Counter) else count_pairs(others))
+                    if len(texts) >= 10}, others if isinstance(others, Counter)
+                   else pairs_of_classes(Counter(map(classes, others))))
 
 
 def candidates(text: str, base: list[tuple[int, int, str]]) -> list[re.Match]:
-    """Strings outside the base spans that could be credentials."""
-    found = CANDIDATE.finditer(text)
-    return [m for m in found if not any(a < m.end() and m.start() < b for a, b, _ in base)] if base else list(found)
-
-
-def survey(texts: Iterable[str | None]) -> list[tuple[str, str, int]]:
-    """``(kind, value, times)`` of the labelled credentials, and of class pairs of all other candidates without a kind."""
-    labelled, others = Counter(), []
+    """Strings outside the base spans, which are sorted by start, that could be credentials."""
+    outside, at, covered = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        # Candidates follow each other, so a base span that starts before this one's end only matters by where it ends.
+        while at < len(base) and base[at][0] < m.end():
+            covered = max(covered, base[at][1])
+            at += 1
+        if covered <= m.start():
+            outside.append(m)
+    return outside
+
+
+def survey(texts: Iterable[str | None]) -> list[tuple[str, str, bytes, int]]:
+    """``(kind, value, digest, times)`` of the labelled credentials, and of all other candidates' class pairs.
+
+    The value of a credential is its classes, and a short digest tells credentials apart: what was found in
+    clear text never leaves the task. Class pairs have no kind and no digest.
+    """
+    labelled, others = Counter(), Counter()
     for text in texts:
         base = base_spans(text or "")
         for a, b, kind in base:
             pattern, group, _ = KINDS[kind]
-            labelled[kind, pattern.match(text[a:b])[group]] += 1
-        others += [m[0] for m in candidates(text or "", base)]
-    return [(*k, n) for k, n in labelled.items()] + [("", pair, n) for pair, n in count_pairs(others).items()]
+            value = pattern.match(text[a:b])[group]
+            if len(value) <= LONGEST:
+                labelled[kind, classes(value), hashlib.sha256(value.encode()).digest()[:8]] += 1
+        others.update(classes(m[0]) for m in candidates(text or "", base))
+    return [(*k, n) for k, n in labelled.items()] + [("", pair, b"", n) for pair, n in pairs_of_classes(others).items()]
 
 
 def draw_examples(labelled: DataFrame, examples: int) -> dict[str, list[str]]:
     """Up to ``examples`` strings of each kind, taken in turn from each format so that rare ones are among them.
 
     A format is which of digits, small letters, capitals and symbols a string
-    has, and its length to a power of two.
+    has, and its length to a power of two. Within a format the order is that of
+    a hash over all columns but the kind.
     """
     value = F.col("value")
+    drawn = F.xxhash64(*(c for c in labelled.columns if c != "kind"))
     form = [value.rlike(c) for c in ("[0-9]", "[a-z]", "[A-Z]", "[^0-9A-Za-z]")] + [F.length(F.bin(F.length(value)))]
-    turn = F.row_number().over(Window.partitionBy("kind", *form).orderBy(F.xxhash64("value"), "value"))
+    turn = F.row_number().over(Window.partitionBy("kind", *form).orderBy(drawn, "value"))
     turns = cut_lineage(labelled.withColumn("turn", turn).where(F.col("turn") <= examples))
     return {kind: [r.value for r in turns.where(F.col("kind") == kind)
-                   .orderBy("turn", F.xxhash64("value"), "value").limit(examples).collect()] for kind in KINDS}
+                   .orderBy("turn", drawn, "value").limit(examples).collect()] for kind in KINDS}
 
 
 def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GAIN) -> DataFrame:
@@ -222,7 +243,7 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GA
     points with the end excluded, ordered by start and kind; ``base_sha256``
     is the hash of those that the fixed patterns found. Strings that only a
     learnt format found have kind ``format``. Each automaton learns from at most
-    ``examples`` strings, picked by their format and hash.
+    ``examples`` strings of up to 512 characters, picked by their format and hash.
 
     Missing and empty texts have no spans. Repeated rows are scanned each, and
     an empty table gives no rows.
@@ -231,12 +252,12 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GA
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(survey(batch["text"]), columns=["kind", "value", "times"])
+            yield pd.DataFrame(survey(batch["text"]), columns=["kind", "value", "digest", "times"])
 
-    # Small rows: texts are left behind, only labelled strings and counts go on.
-    found = cut_lineage(docs.select("text").mapInPandas(look, "kind string, value string, times long")
-                        .groupBy("kind", "value").agg(F.sum("times").alias("times")))
-    some = draw_examples(found.where("kind != ''").select("kind", "value"), examples)
+    # Small rows: texts are left behind, only the forms of labelled strings and counts go on.
+    found = cut_lineage(docs.select("text").mapInPandas(look, "kind string, value string, digest binary, times long")
+                        .groupBy("kind", "value", "digest").agg(F.sum("times").alias("times")))
+    some = draw_examples(found.where("kind != ''").select("kind", "value", "digest"), examples)
     # One row per pair of classes, under a hundred.
     pairs = Counter({r.value: r.times for r in found.where("kind = ''").collect()})
     formats = learn_formats(some, pairs)
@@ -244,7 +265,11 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES, gain: float = GA
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         # The gain depends on the classes only, which many strings share.
-        fits = lru_cache(1 << 16)(lambda seen: formats.gain_of_classes(seen) >= gain)
+        known_gain = lru_cache(1 << 16)(formats.gain_of_classes)
+
+        def fits(seen: str) -> bool:
+            return (known_gain if len(seen) <= LONGEST else formats.gain_of_classes)(seen) >= gain
+
         for texts in batches:
             rows = []
             for text in texts:

@@ -4,11 +4,15 @@ The words of a batch of texts, each as its byte tokens, lie end to end in one
 array. In every round each word finds its pair of neighbours with the lowest
 merge rank and joins all its occurrences, for all words simultaneously. When no
 word has a known pair left, the surviving symbols are the tokens.
+
+A very long word needs thousands of rounds. Its pairs are therefore kept by
+rank, so that a round only touches the symbols it joins and their neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,8 @@ MAX_TOKENS = 1024
 NO_RANK = np.iinfo(np.int64).max
 # Bytes merged at a time.
 BATCH_BYTES = 1 << 20
+# Words of more bytes are merged one by one.
+LONG_WORD = 2048
 
 
 class Merger:
@@ -75,6 +81,54 @@ class Merger:
             symbols, owner = symbols[stays], owner[stays]
         return counts
 
+    def survivors_of_long(self, word: bytes) -> int:
+        """How many symbols one very long word keeps."""
+        n = len(word)
+        # The last place stands for the end on either side and pairs with nothing.
+        symbols = np.append(self.of_byte[np.frombuffer(word, np.uint8)], -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[n], before[0] = n, n
+        waiting: dict[int, list[np.ndarray]] = {}
+
+        def ranks_at(places: np.ndarray) -> np.ndarray:
+            left, right = symbols[places], symbols[after[places]]
+            return np.where((left < 0) | (right < 0), NO_RANK, self.pair_ranks(left, right))
+
+        def by_rank(places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            ranks = ranks_at(places)
+            places, ranks = places[ranks != NO_RANK], ranks[ranks != NO_RANK]
+            order = np.argsort(ranks, kind="stable")
+            places, ranks = places[order], ranks[order]
+            cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
+            return zip(ranks[cuts].tolist(), np.split(places, cuts[1:]) if len(cuts) else [])
+
+        for rank, places in by_rank(np.arange(n)):
+            waiting[rank] = [places]
+        lowest = list(waiting)
+        heapify(lowest)
+        while lowest:
+            rank = heappop(lowest)
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[ranks_at(places) == rank]  # the others were joined otherwise since
+            if not len(places):
+                continue
+            # In a run such as "aaa" every second pair is free to join.
+            index = np.arange(len(places))
+            starts = np.append(True, after[places[:-1]] != places[1:])
+            places = places[(index - np.maximum.accumulate(np.where(starts, index, 0))) % 2 == 0]
+            gone = after[places]
+            symbols[places] = self.joined[rank]
+            symbols[gone] = -1
+            after[places] = after[gone]
+            before[after[places]] = places
+            n -= len(places)
+            for other, found in by_rank(np.unique(np.concatenate([places, before[places]]))):
+                if other not in waiting:
+                    waiting[other] = []
+                    heappush(lowest, other)
+                waiting[other].append(found)
+        return n
+
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text; a special token inside a text counts as one."""
         totals, numbers, owners, words = np.zeros(len(texts), np.int64), {}, [], []
@@ -94,6 +148,14 @@ class Merger:
     def distinct(self, words: list[str]) -> np.ndarray:
         """Symbols kept by each of ``words``, some bytes at a time."""
         data = [w.encode("utf-8") for w in words]
+        long = {k: self.survivors_of_long(w) for k, w in enumerate(data) if len(w) > LONG_WORD}
+        if long:
+            kept = np.zeros(len(data), np.int64)
+            kept[list(long)] = list(long.values())
+            short = [k for k in range(len(data)) if k not in long]
+            if short:
+                kept[short] = self.distinct([words[k] for k in short])
+            return kept
         ends = np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))
         cuts = np.searchsorted(ends, np.arange(BATCH_BYTES, ends[-1], BATCH_BYTES))
         edges = np.unique([0, *cuts, len(data)])

@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterable
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words remembered by each Python worker before it starts afresh.
 MEMORY_WORDS = 600_000
+# Longer words, such as embedded images, are encoded each time they occur.
+LONGEST_WORD = 128
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -87,8 +89,12 @@ class WordMemory:
         fresh = list(fresh)
         self.spaced.update(zip(fresh, self.encode([" " + w for w in fresh]), strict=True))
         get = self.spaced.__getitem__
-        return [[first, *map(get, words)]
-                for first, words in zip(self.encode(firsts), split, strict=True)]
+        found = [[first, *map(get, words)]
+                 for first, words in zip(self.encode(firsts), split, strict=True)]
+        for word in fresh:
+            if len(word) > LONGEST_WORD:
+                del self.spaced[word]
+        return found
 
 
 class UnusualSpace(Exception):
@@ -105,7 +111,9 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise UnusualSpace
-        ids = self[word] = self.encode(" " + word)
+        ids = self.encode(" " + word)
+        if len(word) <= LONGEST_WORD:
+            self[word] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:
