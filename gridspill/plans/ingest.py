@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ log = logging.getLogger("gridspill")
 
 # Region label of the single-series curtailment table.
 SYSTEM_REGION = "CAISO"
+# Spark's error class for a file that can't be decoded or has no footer.
+UNREADABLE_FILE = "FAILED_READ_FILE"
 
 
 @dataclass
@@ -128,13 +132,42 @@ def missing_report_days(present: DataFrame, series: DataFrame, feed: str,
             .select(F.lit(feed).alias("feed"), "series", "report_date"))
 
 
-def report_bounds(report: DataFrame, first, last) -> tuple[dt.date | None, dt.date | None]:
-    """The requested day range, or the feed's own first and last report days."""
+def report_bounds(report: DataFrame, first, last,
+                  skipped: Sequence[dt.date] = ()) -> tuple[dt.date | None, dt.date | None]:
+    """The requested day range, or the first and last day among the feed's own and the ``skipped`` ones."""
     first, last = C.as_date(first), C.as_date(last)
     if first is not None and last is not None:
         return first, last
-    lo, hi = report.agg(F.min("report_date"), F.max("report_date")).first()
-    return (first if first is not None else lo), (last if last is not None else hi)
+    found = [d for d in (*report.agg(F.min("report_date"), F.max("report_date")).first(), *skipped) if d is not None]
+    return (first if first is not None else min(found, default=None),
+            last if last is not None else max(found, default=None))
+
+
+def leave_out(report: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The reports of all other days."""
+    return report.where(~F.col("report_date").isin(list(days))) if days else report
+
+
+def skip_unreadable_days(spark: SparkSession, source_dir: str, names: Sequence[str], first, last,
+                         rebuild: Callable[[dict[str, list[dt.date]]], BackfillRun]) -> BackfillRun:
+    """What ``rebuild`` returns when it leaves out the days of each feed that can't be read.
+
+    ``rebuild`` is first called with none, so whole feeds cost nothing extra.
+    Only if it meets an unreadable file are the days in range checked, and the
+    tables rebuilt without those that fail.
+    """
+    try:
+        return rebuild({name: [] for name in names})
+    except (Py4JJavaError, PySparkException) as error:
+        if UNREADABLE_FILE not in str(error):
+            raise
+        skipped = {name: feeds.unreadable_days(spark, source_dir, name, first, last) for name in names}
+        if not any(skipped.values()):
+            raise
+    for name, days in skipped.items():
+        if days:
+            log.warning("%s: left out, as their files can't be read: %s", name, ", ".join(map(str, days)))
+    return rebuild(skipped)
 
 
 # --------------------------------------------------------------------------- jobs
@@ -145,21 +178,27 @@ def run_curtailment_backfill(spark: SparkSession, source_dir: str, first_day=Non
 
     Lists each zone and day of the range with no report rows (stored as
     ``curtailment_missing_days``), raises ``NoReportData`` if the range has no
-    rows, replaces the table and returns its row count after the write.
+    rows, replaces the table and returns its row count after the write. Days
+    whose file can't be read are left out and listed with the missing ones.
     """
     pin_utc(spark)
-    report = feeds.curtailment_report(spark, source_dir, first_day, last_day)
-    require_rows(report, "curtailment_report")
-    zones = feeds.grid_zones(spark, source_dir)
-    first, last = report_bounds(report, first_day, last_day)
-    missing = missing_report_days(report.withColumnRenamed("zone", "series"),
-                                  zones.select(F.col("zone").alias("series")),
-                                  "curtailment", first, last)
-    tables = TableStore(spark, store, source_dir)
-    n_missing = tables.replace(missing, "curtailment_missing_days")
-    rows = tables.replace(build_curtailment(report, zones), "curtailment")
-    log.info("curtailment: %d rows stored, %d zone-days missing", rows, n_missing)
-    return BackfillRun(tables.read("curtailment"), rows, tables.read("curtailment_missing_days"))
+
+    def rebuild(skipped: dict[str, list[dt.date]]) -> BackfillRun:
+        days = skipped["curtailment_report"]
+        report = leave_out(feeds.curtailment_report(spark, source_dir, first_day, last_day), days)
+        require_rows(report, "curtailment_report")
+        zones = feeds.grid_zones(spark, source_dir)
+        first, last = report_bounds(report, first_day, last_day, days)
+        missing = missing_report_days(report.withColumnRenamed("zone", "series"),
+                                      zones.select(F.col("zone").alias("series")),
+                                      "curtailment", first, last)
+        tables = TableStore(spark, store, source_dir)
+        n_missing = tables.replace(missing, "curtailment_missing_days")
+        rows = tables.replace(build_curtailment(report, zones), "curtailment")
+        log.info("curtailment: %d rows stored, %d zone-days missing", rows, n_missing)
+        return BackfillRun(tables.read("curtailment"), rows, tables.read("curtailment_missing_days"))
+
+    return skip_unreadable_days(spark, source_dir, ["curtailment_report"], first_day, last_day, rebuild)
 
 
 def curtailment_backfill(spark: SparkSession, source_dir: str, first_day=None, last_day=None,
@@ -176,26 +215,34 @@ def curtailment_system_total(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_generation_load_backfill(spark: SparkSession, source_dir: str, first_day=None,
                                  last_day=None, store: str | None = None) -> BackfillRun:
-    """Rebuild table ``generation_load`` from the report days in [first_day, last_day]."""
+    """Rebuild table ``generation_load`` from the report days in [first_day, last_day].
+
+    Regions and days that a feed lacks are stored as ``generation_load_missing_days``.
+    Days whose file can't be read are left out of that feed and listed there.
+    """
     pin_utc(spark)
-    fuel = feeds.fuel_mix(spark, source_dir, first_day, last_day)
-    load = feeds.system_load(spark, source_dir, first_day, last_day)
-    require_rows(fuel, "fuel_mix")
-    require_rows(load, "system_load")
-    gaps = []
-    # A region that only one of the feeds reports misses every day of the other.
-    regions = cut_lineage(fuel.select(F.col("region").alias("series"))
-                          .unionByName(load.select(F.col("region").alias("series"))).distinct())
-    for feed_name, df in (("fuel_mix", fuel), ("load", load)):
-        first, last = report_bounds(df, first_day, last_day)
-        gaps.append(missing_report_days(df.withColumnRenamed("region", "series"), regions,
-                                        feed_name, first, last))
-    tables = TableStore(spark, store, source_dir)
-    n_missing = tables.replace(gaps[0].unionByName(gaps[1]), "generation_load_missing_days")
-    rows = tables.replace(build_generation_load(fuel, load), "generation_load")
-    log.info("generation_load: %d rows stored, %d region-days missing", rows, n_missing)
-    return BackfillRun(tables.read("generation_load"), rows,
-                       tables.read("generation_load_missing_days"))
+
+    def rebuild(skipped: dict[str, list[dt.date]]) -> BackfillRun:
+        fuel = leave_out(feeds.fuel_mix(spark, source_dir, first_day, last_day), skipped["fuel_mix"])
+        load = leave_out(feeds.system_load(spark, source_dir, first_day, last_day), skipped["system_load"])
+        require_rows(fuel, "fuel_mix")
+        require_rows(load, "system_load")
+        gaps = []
+        # A region that only one of the feeds reports misses every day of the other.
+        regions = cut_lineage(fuel.select(F.col("region").alias("series"))
+                              .unionByName(load.select(F.col("region").alias("series"))).distinct())
+        for feed_name, name, df in (("fuel_mix", "fuel_mix", fuel), ("load", "system_load", load)):
+            first, last = report_bounds(df, first_day, last_day, skipped[name])
+            gaps.append(missing_report_days(df.withColumnRenamed("region", "series"), regions,
+                                            feed_name, first, last))
+        tables = TableStore(spark, store, source_dir)
+        n_missing = tables.replace(gaps[0].unionByName(gaps[1]), "generation_load_missing_days")
+        rows = tables.replace(build_generation_load(fuel, load), "generation_load")
+        log.info("generation_load: %d rows stored, %d region-days missing", rows, n_missing)
+        return BackfillRun(tables.read("generation_load"), rows,
+                           tables.read("generation_load_missing_days"))
+
+    return skip_unreadable_days(spark, source_dir, ["fuel_mix", "system_load"], first_day, last_day, rebuild)
 
 
 def generation_load_backfill(spark: SparkSession, source_dir: str, first_day=None,

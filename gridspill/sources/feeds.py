@@ -79,7 +79,8 @@ def grid_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "grid_zones")
 
 
-def day_status(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def day_status(spark: SparkSession, source_dir: str, name: str,
+               first: dt.date | str | None = None, last: dt.date | str | None = None) -> DataFrame:
     """``(report_date, status, rows)`` for a feed with one folder ``report_date=<day>`` per day.
 
     A day is ``read`` when all columns of its files decode to as many rows as
@@ -87,9 +88,10 @@ def day_status(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     without a file are ``missing``. Only days that can be read have rows.
     """
     path, file = table_path(source_dir, name), F.col("_metadata.file_path").alias("file")
-    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    wanted = in_day_range("report_date", first, last)
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).where(wanted)
               .select(F.col("report_date").cast("date").alias("report_date"), file))
-    rows = spark.read.schema(schemas.RAW_SCHEMAS[name]).option("ignoreCorruptFiles", True).parquet(path)
+    rows = spark.read.schema(schemas.RAW_SCHEMAS[name]).option("ignoreCorruptFiles", True).parquet(path).where(wanted)
     declared = rows.select(file).groupBy("file").agg(F.count(F.lit(1)).alias("declared"))
     decoded = (rows.select(file, F.xxhash64(*rows.columns).alias("hash"))
                .groupBy("file").agg(F.count("hash").alias("decoded")))
@@ -104,6 +106,16 @@ def day_status(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
         F.when(F.col("whole"), F.col("decoded")).otherwise(0).cast("long").alias("rows"))
 
 
+def unreadable_days(spark: SparkSession, source_dir: str, name: str,
+                    first: dt.date | str | None = None, last: dt.date | str | None = None) -> list[dt.date]:
+    """Report days in the range with a file that can't be read; none where files aren't kept by day."""
+    files = spark.read.format("binaryFile").load(table_path(source_dir, name))
+    if "report_date" not in files.columns:
+        return []
+    status = day_status(spark, source_dir, name, first, last)
+    return sorted(r[0] for r in status.where("status = 'unreadable'").select("report_date").collect())
+
+
 def require_rows(df: DataFrame, what: str) -> None:
     """Raise ``NoReportData`` when ``df`` has no row.
 
