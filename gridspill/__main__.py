@@ -1,10 +1,12 @@
-"""Command-line backfills, for schedulers and ``spark-submit``.
+"""Command-line backfills and upkeep, for schedulers and ``spark-submit``.
 
     python -m gridspill grid-backfill --source /data/grid --as-of 2026-06-01 --days 30
     python -m gridspill weather-backfill --source /data/grid --as-of 2026-06-01 --days 365
+    python -m gridspill compact --source /data/grid
 
-Each rebuilds its tables for the N + 1 days ending the day before ``--as-of``
-(default: today, UTC) and prints the stored row counts.
+A backfill rebuilds its tables for the N + 1 days ending the day before ``--as-of``
+(default: today, UTC) and prints the stored row counts. ``compact`` merges the small
+files that upserts and streams left, while none of them runs.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ import argparse
 import datetime as dt
 import sys
 
-from gridspill.plans import ingest
+from gridspill.plans import incremental, ingest
 from gridspill.session import build_session
 from gridspill.sources import feeds
+from gridspill.sources.store import TableStore
+from gridspill.streaming.ingest import live_store
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -28,7 +32,16 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--days", type=int, default=days, help="N: rebuild N + 1 days")
         p.add_argument("--store", default=None, help="table store root; default under "
                                                       "spark.checkpoint.dir")
+    p = sub.add_parser("compact")
+    p.add_argument("--source", required=True, help="folder holding the raw feed tables")
+    p.add_argument("--store", default=None, help="table store root; default under spark.checkpoint.dir")
     args = parser.parse_args(argv)
+    if args.command == "compact":
+        spark = build_session()
+        for tables in (TableStore(spark, args.store, args.source), live_store(spark, args.store, args.source)):
+            for name, days in incremental.compact_tables(tables).items():
+                print(f"{tables.path(name)}: {days} days rewritten")
+        return 0
     as_of = args.as_of or dt.datetime.now(dt.timezone.utc).date().isoformat()
     first, last = feeds.trailing_days(as_of, args.days)
     spark = build_session()

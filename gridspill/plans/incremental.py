@@ -279,10 +279,23 @@ def weather_upsert_merge(spark: SparkSession, source_dir: str, store: str | None
 
 # ----------------------------------------------------------------- read path
 
-def read_table_ordered(spark: SparkSession, source_dir: str, store: str | None = None
-                       ) -> DataFrame:
-    """Read the stored curtailment table back in full, in time order; the table isn't changed."""
-    return TableStore(spark, store, source_dir).read_ordered("curtailment", then_by=["region"])
+def read_table_ordered(spark: SparkSession, source_dir: str, store: str | None = None,
+                       first_day=None, last_day=None) -> DataFrame:
+    """Read the stored curtailment table back in time order, in full or for some UTC days; it isn't changed."""
+    return TableStore(spark, store, source_dir).read_ordered("curtailment", ["region"], first_day, last_day)
+
+
+# ----------------------------------------------------------------- upkeep
+
+def compact_tables(tables: TableStore) -> dict[str, int]:
+    """Merge the small files of all tables that upserts and streams keep by day; rewritten days by table.
+
+    Run it while no load or stream writes to them.
+    """
+    series = {MERGED_TABLE: "region", WEATHER_TABLE: "zone", "curtailment": "region", "weather": "zone",
+              "generation_fuel": "region", "generation_load_samples": "region"}
+    return {name: tables.compact(name, ["timestamp", key]) for name, key in series.items()
+            if tables.exists(name) and "day" in tables.read(name).columns}
 
 
 # --------------------------------------------------------------------------- SQL oracles

@@ -7,7 +7,9 @@ them. The store offers the four table operations the product needs:
 - ``append``: add rows by column name, creating the table if absent;
 - ``write_partitions``: rewrite only the partitions present in a batch, which
   makes a re-run of the same batch idempotent (daily loads, upserts);
-- ``read_ordered``: a full read in time order.
+- ``read_ordered``: a read in time order, in full or of some days.
+
+Streams and upserts leave many small files behind, which ``compact`` merges.
 
 A table that is rewritten from its own contents is first cut from its
 lineage with ``checkpoint()``, which materialises the new contents in the
@@ -16,15 +18,20 @@ shared checkpoint folder; Spark refuses to overwrite a path it is reading.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspill.functions.columns import in_day_range, utc_date
 from gridspill.session import checkpoint_root, store_root
 
 WRITE_MODES = ("replace", "append")
+# File size that compaction aims at.
+FILE_BYTES = 128 << 20
 
 
 class TableStore:
@@ -105,14 +112,42 @@ class TableStore:
          .partitionBy(*partition_by).parquet(self.path(name)))
         return self.count(name)
 
-    def read_ordered(self, name: str, then_by: Sequence[str] = ()) -> DataFrame:
-        """Full read ascending by ``timestamp`` (NULLs last), then by ``then_by``.
+    def compact(self, name: str, order_by: Sequence[str], partition_by: str = "day",
+                file_bytes: int = FILE_BYTES) -> int:
+        """Merge the files of partitions that many small writes left behind; returns how many were rewritten.
 
+        The rows stay the same. They are spread over files of about
+        ``file_bytes`` by ranges of ``order_by`` and sorted by it, so a file spans a
+        short stretch and readers skip the others. A partition with at most two
+        files more than it needs is left alone. No stream or job may write to
+        the table meanwhile.
+        """
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path(name))
+                 .groupBy(partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
+        # One row per partition.
+        crowded = [r for r in files.collect() if r["files"] > ceil(r["bytes"] / file_bytes) + 2]
+        if not crowded:
+            return 0
+        order = [partition_by, *order_by]
+        rows = (self.read(name).where(F.col(partition_by).isin([r[partition_by] for r in crowded]))
+                .repartitionByRange(ceil(sum(r["bytes"] for r in crowded) / file_bytes), *order)
+                .sortWithinPartitions(*order))
+        self.write_partitions(cut_lineage(rows), name, [partition_by])
+        return len(crowded)
+
+    def read_ordered(self, name: str, then_by: Sequence[str] = (), first: dt.date | str | None = None,
+                     last: dt.date | str | None = None) -> DataFrame:
+        """A read ascending by ``timestamp`` (NULLs last), then by ``then_by``.
+
+        It covers the UTC days from ``first`` to ``last``, or all where they are
+        None; of a table partitioned by ``day``, only the files of these days are read.
         Raises ``ValueError`` when the table has no ``timestamp`` column.
         """
         df = self.read(name)
         if "timestamp" not in df.columns:
             raise ValueError(f"table {name} has no timestamp column")
+        if first is not None or last is not None:
+            df = df.where(in_day_range("day" if "day" in df.columns else utc_date("timestamp"), first, last))
         return df.orderBy(F.asc_nulls_last("timestamp"), *[F.asc_nulls_last(c) for c in then_by])
 
 
