@@ -173,11 +173,11 @@ def upsert(tables: TableStore, updates: DataFrame, name: str, keys: Sequence[str
     checkpointed, then those partitions are overwritten dynamically. A rerun
     with the same updates leaves the same table.
 
-    Rows are gathered by ``partition_by`` before they are written, so a partition
+    Merged rows are gathered by ``partition_by`` before they are written, so a partition
     gets one file, or a few if it is large, and not one from every task.
     """
     if not tables.exists(name):
-        return tables.write_partitions(updates.hint("rebalance", partition_by), name, [partition_by])
+        return tables.write_partitions(updates, name, [partition_by])
     current = tables.read(name)
     kept = (current.where(F.col(partition_by).isin(touched_partitions(updates, partition_by)))
             .join(updates.select(*keys), list(keys), "left_anti"))

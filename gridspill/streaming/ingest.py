@@ -69,7 +69,8 @@ def read_feed_stream(spark: SparkSession, path: str, name: str,
 
 def _upsert_sink(tables: TableStore, table: str, keys: list[str]):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = cut_lineage(batch.withColumn("day", C.utc_date("timestamp")))
+        # Gathered by day, so that a day gets one file and not one from every task.
+        updates = cut_lineage(batch.withColumn("day", C.utc_date("timestamp")).hint("rebalance", "day"))
         if not updates.isEmpty():
             upsert(tables, updates, table, keys, "day")
     return sink

@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from gridspill.plans import features, forecast
-from gridspill.sources.store import TableStore, upsert
+from gridspill.sources.store import TableStore
+from gridspill.streaming.ingest import _upsert_sink
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +43,10 @@ def test_settings_fitted_together_equal_single_fits(spark, made, tmp_path):
     assert again == pytest.approx(predictions(together[1], made))
 
 
-def test_upserts_write_few_files_per_day(spark, tmp_path):
+def test_streams_write_few_files_per_day(spark, tmp_path):
     tables = TableStore(spark, str(tmp_path))
-    rows = spark.range(0, 400, 1, 16).select("id", (F.col("id") % 3).cast("string").alias("day"))
-    for _ in range(2):
-        upsert(tables, rows, "hours", ["id"], "day")
-        assert tables.count("hours") == 400
+    rows = spark.range(0, 72, 1, 16).select(F.timestamp_seconds(F.col("id") * 3600).alias("timestamp"))
+    for batch in range(2):
+        _upsert_sink(tables, "hours", ["timestamp"])(rows, batch)
+        assert tables.count("hours") == 72
         assert len(list(tmp_path.glob("hours/day=*/*.parquet"))) == 3
