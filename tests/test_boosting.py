@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from gridspill.operators.boosting import BINS, tree_walk
 from gridspill.plans import features, forecast
 from gridspill.sources.store import TableStore
 from gridspill.streaming.ingest import _upsert_sink
@@ -50,3 +51,18 @@ def test_streams_write_few_files_per_day(spark, tmp_path):
         _upsert_sink(tables, "hours", ["timestamp"])(rows, batch)
         assert tables.count("hours") == 72
         assert len(list(tmp_path.glob("hours/day=*/*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 9])
+def test_rows_reach_the_node_that_their_values_lead_to(depth):
+    draw = np.random.default_rng(3)
+    codes = draw.integers(0, BINS, (5, 400)).astype(np.uint8)
+    # A cut of BINS sends all rows left.
+    feature, cut = draw.integers(0, 5, 2 ** depth), draw.choice([4, 12, 20, BINS], 2 ** depth)
+    expected = []
+    for row in codes.T:
+        node = 0
+        for _ in range(depth):
+            node = 2 * node + 1 + (row[feature[node]] > cut[node])
+        expected.append(node - (2 ** depth - 1))
+    assert tree_walk()(codes, feature, cut, depth).tolist() == expected
