@@ -80,7 +80,8 @@ def forecast_serving_bundle(spark: SparkSession, source_dir: str, home_kwh_per_d
                                  inputs.weather_forecast(spark, source_dir),
                                  inputs.zones(spark, source_dir),
                                  feeds.plants(spark, source_dir), as_of_day, tz, regions)
-    fc = fc.withColumn("forecast_mwh", F.coalesce("forecast_mwh", "baseline_mwh"))
+    # Stored once: the hours and the action card both read it.
+    fc = cut_lineage(fc.withColumn("forecast_mwh", F.coalesce("forecast_mwh", "baseline_mwh")))
     cause = insights.build_root_cause_future(curt, as_of_day, tz)
     hours = (fc.join(cause, ["region", "timestamp"], "left")
              .groupBy("region")
