@@ -44,6 +44,28 @@ def test_settings_fitted_together_equal_single_fits(spark, made, tmp_path):
     assert again == pytest.approx(predictions(together[1], made))
 
 
+def test_periods_fitted_together_equal_single_fits(spark, made):
+    setting, periods = forecast.GbtSettings(4, 3, 0.2), [made.where("id < 900"), made.where("id < 2000"), made]
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("periods", "fits that share their jobs")
+    together = forecast.fit_periods(periods, [setting])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # The trees of all periods take one job per level.
+    assert 4 * 3 <= len(jobs.getJobIdsForGroup("periods")) < 2 * 4 * 3 + 10
+    for (model,), rows in zip(together, periods, strict=True):
+        assert predictions(model, made) == pytest.approx(predictions(forecast.fit(rows, setting), made))
+
+
+def test_backtest_retrains_at_each_month(spark, made, monkeypatch):
+    """Made-up hours from January on: each origin learns from the rows before it and is judged on the month after."""
+    frame = made.withColumns({"region": F.lit("R1"), "timestamp": F.timestamp_seconds(F.col("id") * 3600 + 1767225600)})
+    monkeypatch.setattr(features, "training_frame", lambda *args: frame)
+    rows = forecast.model_backtest_rolling(spark, "unused", forecast.GbtSettings(20, 2, 0.3)).orderBy("origin").collect()
+    assert [(r["origin"].month, r["n_train"], r["n_test"]) for r in rows] == [
+        (3, 59 * 24, 31 * 24), (4, 90 * 24, 30 * 24), (5, 120 * 24, 120)]
+    assert all(r["model_mae"] < r["baseline_mae"] for r in rows)
+
+
 def test_streams_write_few_files_per_day(spark, tmp_path):
     tables = TableStore(spark, str(tmp_path))
     rows = spark.range(0, 72, 1, 16).select(F.timestamp_seconds(F.col("id") * 3600).alias("timestamp"))
