@@ -57,10 +57,8 @@ def presence(points: np.ndarray, out: np.ndarray) -> None:
     spread, shift = np.uint32(0x9E3779B1), np.uint32(32 - BUCKET_BITS)
     code = points * spread
     out[code >> shift] = 1
-    for _ in range(2):
-        code = (code[:-1] ^ (code[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + points[-len(code) + 1:]
-        if not len(code):
-            break
+    for before in (1, 2):
+        code = (code[:-1] ^ (code[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + points[before:]
         out[(code * spread) >> shift] = 1
 
 
