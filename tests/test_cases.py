@@ -210,6 +210,19 @@ def test_weather_documents_landed_as_files(spark, tmp_path, store):
     assert rows(weather_docs.rejects(weather_docs.classify(docs)), "reason") == [("not_json",)]
 
 
+def test_forecast_of_one_day_parses_the_documents_of_that_day_only(spark):
+    """Each document is parsed once, and only after the other days are left out."""
+    docs = spark.createDataFrame([payload_row(i, weather_body([f"2026-08-0{i}T00:00"], [31.0], [410], [36.0], [0]),
+                                              f"2026-08-0{i} 00:10", kind="forecast") for i in (1, 2)],
+                                 "payload_id long, zone string, kind string, fetched_at timestamp, body string")
+    day = ingest.build_weather_forecast(docs).where("issue_date = date'2026-08-02'")
+    assert rows(day, "timestamp", "irradiance_w_m2") == [(ts("2026-08-02 00:00"), 410.0)]
+    # The plan's last steps come first.
+    plan = day._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert "fetched_at" in plan[plan.index("from_json"):].split("Filter", 1)[1]
+
+
 def test_union_batches_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "id int, v string")
     b = spark.createDataFrame([("y", 2.0)], "v string, extra double")
